@@ -94,11 +94,11 @@ class KeyedTable:
 
     # Writing.
 
-    def _order(self) -> list[Column]:
+    def _order(self, landing: Sequence[str]) -> list[Column]:
         return [
             *[F.col(c).desc_nulls_last() for c in self.stored_order],
             F.col(_ARRIVAL).desc(),
-            *[F.col(c).desc_nulls_last() for c in self.landing_order],
+            *[F.col(c).desc_nulls_last() for c in landing],
         ]
 
     def merge(
@@ -129,7 +129,8 @@ class KeyedTable:
         observed = False
         if not storage.exists(spark, f"{staged_rows}/_SUCCESS"):
             counted = batch.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
-            within = [F.col(c).desc_nulls_last() for c in (*self.stored_order, *self.landing_order)]
+            landing = [c for c in self.landing_order if c in batch.columns]
+            within = [F.col(c).desc_nulls_last() for c in (*self.stored_order, *landing)]
             incoming = latest_by_key(counted, self.keys, within)
             incoming = incoming.observe(
                 cur_obs,
@@ -146,10 +147,10 @@ class KeyedTable:
                 combined = union_evolving(stored, incoming)
             else:
                 combined = incoming
-            merged = latest_by_key(combined, self.keys, self._order(), total_order=False)
+            merged = latest_by_key(combined, self.keys, self._order(landing), total_order=False)
             if deleted_keys is not None:
                 merged = anti_join_keys(merged, deleted_keys, self.keys)
-            merged = merged.drop(_ARRIVAL, *self.landing_order)
+            merged = merged.drop(_ARRIVAL, *landing)
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged_rows)
             observed = True
             if manifest_path is not None:
