@@ -46,6 +46,14 @@ class MergeResult:
     metrics: dict[str, int] = field(default_factory=dict)
 
 
+def _observed(obs: Observation) -> dict[str, int]:
+    # An empty batch can be optimized away entirely, and then nothing was observed.
+    try:
+        return dict(obs.get)
+    except Exception:
+        return {}
+
+
 class KeyedTable:
     """A current-state table at ``path``: one row per key, bucketed on the key."""
 
@@ -189,8 +197,8 @@ class KeyedTable:
         storage.delete(spark, stage)
         metrics: dict[str, int] = {}
         if observed:
-            metrics.update(read_obs.get)
-            metrics.update(cur_obs.get)
+            metrics.update(_observed(read_obs))
+            metrics.update(_observed(cur_obs))
         return MergeResult(run_id, touched_list, emptied, metrics)
 
     def _manifest_rows(
