@@ -65,6 +65,7 @@ class KeyedTable:
         stored_order: Sequence[str] = (),
         landing_order: Sequence[str] = (),
         buckets: int = DEFAULT_BUCKETS,
+        bucket_keys: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -72,6 +73,9 @@ class KeyedTable:
         self.stored_order = list(stored_order)
         self.landing_order = list(landing_order)
         self.buckets = buckets
+        # Bucketing on a prefix of the key (order_id for order lines) keeps all rows
+        # of one order in one bucket, so lookups by that prefix prune buckets too.
+        self.bucket_keys = list(bucket_keys) if bucket_keys else list(self.keys)
 
     # Reading.
 
@@ -86,15 +90,24 @@ class KeyedTable:
         return self.read().where(F.col(BUCKET).isin(list(buckets)))
 
     def lookup(self, key_df: DataFrame) -> DataFrame:
-        """Current rows for a key set, reading only the buckets those keys hash to."""
-        wanted = key_df.select(*self.keys).distinct()
+        """Current rows for a key set, reading only the buckets those keys hash to.
+
+        The key set may name the whole key or just the bucket columns. Without
+        any key the result is empty but keeps the table's schema.
+        """
+        on = [k for k in self.keys if k in key_df.columns]
+        if not set(self.bucket_keys) <= set(on):
+            raise ValueError(f"lookup needs the bucket columns {self.bucket_keys}")
+        wanted = key_df.select(*on).distinct()
+        if not self.exists():
+            return wanted.limit(0)
         buckets = self._buckets_of(wanted)
-        if not buckets or not self.exists():
-            return self.read().limit(0) if self.exists() else wanted.limit(0)
-        return self.read_buckets(buckets).join(wanted, self.keys, "left_semi")
+        if not buckets:
+            return self.read().limit(0)
+        return self.read_buckets(buckets).join(wanted, on, "left_semi")
 
     def bucket_column(self) -> Column:
-        return bucket_of(*self.keys, buckets=self.buckets)
+        return bucket_of(*self.bucket_keys, buckets=self.buckets)
 
     def _buckets_of(self, df: DataFrame) -> list[int]:
         # At most ``self.buckets`` distinct values: a proven bound on what reaches the driver.

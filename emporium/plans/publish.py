@@ -34,7 +34,10 @@ def batch_changed_at(batch: DataFrame, column: str) -> Column:
 
 
 def silver_table(spark: SparkSession, location: str, spec: TableSpec) -> KeyedTable:
-    return KeyedTable(spark, f"{location}/{spec.name}", spec.keys, spec.stored_order, spec.landing_order)
+    return KeyedTable(
+        spark, f"{location}/{spec.name}", spec.keys, spec.stored_order, spec.landing_order,
+        bucket_keys=spec.bucket_keys or None,
+    )
 
 
 def load_silver(

@@ -38,6 +38,7 @@ class TableSpec:
     parsers: dict[str, Callable[[Column], Column]] = field(default_factory=dict)
     manifest: bool = True
     versioned: bool = True
+    bucket_keys: tuple[str, ...] = ()
 
     def order(self) -> list[Column]:
         """Newest version first, NULLs last, over both ordering lists."""
@@ -86,6 +87,7 @@ ORDERS = TableSpec(
 
 ORDER_ITEMS = TableSpec(
     name="order_items",
+    bucket_keys=("order_id",),
     source="order_lines",
     keys=("order_id", "order_item_id"),
     columns=(
@@ -103,6 +105,7 @@ ORDER_ITEMS = TableSpec(
 
 PAYMENTS = TableSpec(
     name="payments",
+    bucket_keys=("order_id",),
     source="order_payments",
     keys=("order_id", "payment_sequential"),
     columns=(
@@ -148,6 +151,7 @@ SELLERS = TableSpec(
 
 REVIEWS = TableSpec(
     name="reviews",
+    bucket_keys=("order_id",),
     source="order_reviews",
     keys=("review_id", "order_id"),
     columns=(
