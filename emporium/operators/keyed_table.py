@@ -131,8 +131,13 @@ class KeyedTable:
         table_name: str | None = None,
         deleted_keys: DataFrame | None = None,
         changed_at: Column | None = None,
+        observe: bool = False,
     ) -> MergeResult | None:
-        """Merge one batch; ``None`` when the batch (and the delete list) is empty."""
+        """Merge one batch; ``None`` when the batch (and the delete list) is empty.
+
+        With ``observe`` the load's row counts are taken on the staging write itself
+        (rows read, keys after dedup, tombstones) and returned in the result.
+        """
         spark = self.spark
         stage = f"{self.path}/_staging/run_id={run_id}"
         staged_rows = f"{stage}/rows"
@@ -149,17 +154,19 @@ class KeyedTable:
         cur_obs = Observation("rows_current")
         observed = False
         if not storage.exists(spark, f"{staged_rows}/_SUCCESS"):
-            counted = batch.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
+            counted = batch.observe(read_obs, F.count(F.lit(1)).alias("rows_read")) if observe else batch
             landing = [c for c in self.landing_order if c in batch.columns]
             within = [F.col(c).desc_nulls_last() for c in (*self.stored_order, *landing)]
             incoming = latest_by_key(counted, self.keys, within)
-            incoming = incoming.observe(
-                cur_obs,
-                F.count(F.lit(1)).alias("rows_current"),
-                F.count_if(F.col("is_deleted").eqNullSafe(1)).alias("tombstones")
-                if "is_deleted" in batch.columns
-                else F.lit(0).alias("tombstones"),
-            ).withColumns(
+            if observe:
+                incoming = incoming.observe(
+                    cur_obs,
+                    F.count(F.lit(1)).alias("rows_current"),
+                    F.count_if(F.col("is_deleted").eqNullSafe(1)).alias("tombstones")
+                    if "is_deleted" in batch.columns
+                    else F.lit(0).alias("tombstones"),
+                )
+            incoming = incoming.withColumns(
                 {RUN_ID: F.lit(run_id), PROCESSED_AT: ntz_literal(processed_at), _ARRIVAL: F.lit(1)}
             )
             existed = self.exists()
@@ -173,7 +180,7 @@ class KeyedTable:
                 merged = anti_join_keys(merged, deleted_keys, self.keys)
             merged = merged.drop(_ARRIVAL, *landing)
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged_rows)
-            observed = True
+            observed = observe
             if manifest_path is not None:
                 after = spark.read.parquet(staged_rows)
                 self._manifest_rows(

@@ -47,6 +47,7 @@ def load_silver(
     location: str,
     run_id: str,
     processed_at: _dt.datetime | None = None,
+    observe: bool = False,
 ) -> MergeResult | None:
     """Cleanse one landed batch and merge it into the table ``spec.name`` under ``location``.
 
@@ -65,6 +66,7 @@ def load_silver(
         manifest_path=f"{location}/_manifest" if spec.manifest else None,
         table_name=spec.name,
         changed_at=changed_at,
+        observe=observe,
     )
 
 
