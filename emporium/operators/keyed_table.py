@@ -139,6 +139,10 @@ class KeyedTable:
         (rows read, keys after dedup, tombstones) and returned in the result.
         """
         spark = self.spark
+        committed = f"{self.path}/_committed/run_id={run_id}"
+        if storage.exists(spark, committed):
+            # This run already finished: delivering it again changes nothing.
+            return MergeResult(run_id, [], [], {})
         stage = f"{self.path}/_staging/run_id={run_id}"
         staged_rows = f"{stage}/rows"
         staged_manifest = f"{stage}/manifest"
@@ -182,7 +186,7 @@ class KeyedTable:
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged_rows)
             observed = observe
             if manifest_path is not None:
-                after = spark.read.parquet(staged_rows)
+                after = spark.read.schema(merged.schema).parquet(staged_rows)
                 self._manifest_rows(
                     incoming.drop(_ARRIVAL),
                     self.read_buckets(touched_list) if existed else None,
@@ -203,17 +207,19 @@ class KeyedTable:
                 .parquet(manifest_path)
             )
 
-        staged = spark.read.parquet(staged_rows)
         present = {int(n.split("=", 1)[1]) for n in storage.list_children(spark, staged_rows) if n.startswith(f"{BUCKET}=")}
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        if present:
+            (
+                spark.read.parquet(staged_rows)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET)
+                .parquet(self.path)
+            )
         emptied = sorted(touched - present)
         for b in emptied:
             storage.delete(spark, f"{self.path}/{BUCKET}={b}")
+        storage.write_text(spark, committed, ",".join(str(b) for b in touched_list))
         storage.delete(spark, stage)
         metrics: dict[str, int] = {}
         if observed:

@@ -1,0 +1,95 @@
+"""Each job against its reference SQL, run by DuckDB over the same landed tables."""
+
+import pytest
+
+from emporium.plans import analytics, changes, checks, incremental, jobs, operator_jobs
+from emporium.plans.reference_sql import reference_sql
+from helpers import assert_same
+
+JOBS = {
+    "silver_customers": jobs.silver_customers,
+    "silver_orders": jobs.silver_orders,
+    "silver_order_items": jobs.silver_order_items,
+    "silver_payments": jobs.silver_payments,
+    "silver_products": jobs.silver_products,
+    "silver_sellers": jobs.silver_sellers,
+    "silver_reviews": jobs.silver_reviews,
+    "silver_inventory": jobs.silver_inventory,
+    "silver_shipment": jobs.silver_shipment,
+    "silver_geolocation": jobs.silver_geolocation,
+    "silver_shipment_vendor_status": jobs.silver_shipment_vendor_status,
+    "silver_shipment_tracking_events": jobs.silver_shipment_tracking_events,
+    "dim_customer": jobs.dim_customer,
+    "dim_product": jobs.dim_product,
+    "dim_seller": jobs.dim_seller,
+    "dim_inventory": jobs.dim_inventory,
+    "fact_sales": jobs.fact_sales,
+    "fact_payments": jobs.fact_payments,
+    "fact_shipment_delivery": jobs.fact_shipment_delivery,
+    "fact_tracking_event": jobs.fact_tracking_event,
+    "fact_sales_daily": jobs.fact_sales_daily,
+    "inventory_summary": jobs.inventory_summary,
+    "shipment_delivery_daily": jobs.shipment_delivery_daily,
+    "payments_per_order": jobs.payments_per_order,
+    "latest_review_per_order": jobs.latest_review_per_order,
+    "latest_tracking_event": jobs.latest_tracking_event,
+    "check_unique": checks.check_unique,
+    "check_not_null": checks.check_not_null,
+    "check_length": checks.check_length,
+    "check_allowed_values": checks.check_allowed_values,
+    "check_range": checks.check_range,
+    "check_greater_than": checks.check_greater_than,
+    "check_required_when": checks.check_required_when,
+    "check_timestamp_order": checks.check_timestamp_order,
+    "check_row_count": checks.check_row_count,
+    "check_single_valued": checks.check_single_valued,
+    "check_foreign_key": checks.check_foreign_key,
+    "check_reconciliation": checks.check_reconciliation,
+    "violation_sample": checks.violation_sample,
+    "trim_strings": operator_jobs.trim_strings,
+    "standardize_case": operator_jobs.standardize_case,
+    "flatten_shipments": operator_jobs.flatten_shipments,
+    "api_pages_scan": operator_jobs.api_pages_scan,
+    "parse_timestamps": operator_jobs.parse_timestamps,
+    "union_evolving_schema": operator_jobs.union_evolving_schema,
+    "drop_soft_deleted": operator_jobs.drop_soft_deleted,
+    "latest_by_key": operator_jobs.latest_by_key_job,
+    "monthly_sales_by_state": analytics.monthly_sales_by_state,
+    "seller_delivery_performance": analytics.seller_delivery_performance,
+    "stock_reorder_alerts": analytics.stock_reorder_alerts,
+    "reconcile_payments_to_lines": analytics.reconcile_payments_to_lines,
+    "repeat_customers": analytics.repeat_customers,
+    "change_manifest": changes.change_manifest,
+    "changes_since": changes.changes_since,
+    "classify_from_manifest": changes.classify_from_manifest,
+    "high_watermark": changes.high_watermark,
+    "advance_watermark": changes.advance_watermark,
+    "cascade_deletes": changes.cascade_deletes,
+    "gold_change_feed": changes.gold_change_feed,
+    "apply_change_feed": changes.apply_change_feed,
+    "load_metrics": changes.load_metrics,
+    "delete_by_keys": changes.delete_by_keys,
+    "incremental_extract": changes.incremental_extract,
+    "silver_upsert": incremental.silver_upsert,
+    "refresh_inventory_summary": incremental.refresh_inventory_summary,
+    "refresh_shipment_snapshot": incremental.refresh_shipment_snapshot,
+    "refresh_sales_daily": incremental.refresh_sales_daily,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, small, name):
+    assert_same(JOBS[name](spark, small), small, reference_sql(name), name)
+
+
+ODD = [
+    "silver_customers", "silver_orders", "silver_order_items", "silver_reviews", "silver_inventory",
+    "silver_shipment", "silver_geolocation", "silver_shipment_vendor_status", "fact_sales", "fact_payments",
+    "fact_sales_daily", "fact_shipment_delivery", "inventory_summary", "check_range", "check_length",
+    "parse_timestamps", "change_manifest", "gold_change_feed", "cascade_deletes",
+]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    assert_same(JOBS[name](spark, odd), odd, reference_sql(name), name)
