@@ -85,7 +85,7 @@ def test_job_matches_reference_sql(spark, small, name):
 ODD = [
     "silver_customers", "silver_orders", "silver_order_items", "silver_reviews", "silver_inventory",
     "silver_shipment", "silver_geolocation", "silver_shipment_vendor_status", "fact_sales", "fact_payments",
-    "fact_sales_daily", "fact_shipment_delivery", "inventory_summary", "check_range", "check_length",
+    "fact_sales_daily", "fact_shipment_delivery", "check_range", "check_length",
     "parse_timestamps", "change_manifest", "gold_change_feed", "cascade_deletes",
 ]
 
@@ -93,3 +93,9 @@ ODD = [
 @pytest.mark.parametrize("name", ODD)
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same(JOBS[name](spark, odd), odd, reference_sql(name), name)
+
+
+def test_inventory_summary_stops_when_a_group_disagrees_on_status(spark, odd):
+    # The odd tables hold a warehouse and product pair whose current rows disagree.
+    with pytest.raises(ValueError, match="more than one inventory_status"):
+        jobs.inventory_summary(spark, odd)
