@@ -78,7 +78,8 @@ def stamp(changes: DataFrame, run_id: str, changed_at: Column) -> DataFrame:
 def write_feed(changes: DataFrame, feed_path: str) -> None:
     """Append a run's feed rows; a retry of the run replaces its own partitions only."""
     (
-        changes.write.mode("overwrite")
+        changes.hint("rebalance", *FEED_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*FEED_PARTITIONS)
         .parquet(feed_path)

@@ -147,33 +147,62 @@ class KeyedTable:
         staged_rows = f"{stage}/rows"
         staged_manifest = f"{stage}/manifest"
         batch = batch.withColumn(BUCKET, self.bucket_column())
-        touched = set(self._buckets_of(batch))
-        if deleted_keys is not None:
-            touched |= set(self._buckets_of(deleted_keys))
-        if not touched:
-            return None
-        touched_list = sorted(touched)
+        existed = self.exists()
+        first_load = not existed and deleted_keys is None and not storage.exists(spark, f"{staged_rows}/_SUCCESS")
+        if first_load:
+            if batch.isEmpty():
+                return None
+            touched_list: list[int] = []
+        else:
+            touched = set(self._buckets_of(batch))
+            if deleted_keys is not None:
+                touched |= set(self._buckets_of(deleted_keys))
+            if not touched:
+                return None
+            touched_list = sorted(touched)
 
         read_obs = Observation("rows_read")
         cur_obs = Observation("rows_current")
+        counted = batch.observe(read_obs, F.count(F.lit(1)).alias("rows_read")) if observe else batch
+        landing = [c for c in self.landing_order if c in batch.columns]
+        within = [F.col(c).desc_nulls_last() for c in (*self.stored_order, *landing)]
+        incoming = latest_by_key(counted, self.keys, within)
+        if observe:
+            incoming = incoming.observe(
+                cur_obs,
+                F.count(F.lit(1)).alias("rows_current"),
+                F.count_if(F.col("is_deleted").eqNullSafe(1)).alias("tombstones")
+                if "is_deleted" in batch.columns
+                else F.lit(0).alias("tombstones"),
+            )
+        incoming = incoming.withColumns({RUN_ID: F.lit(run_id), PROCESSED_AT: ntz_literal(processed_at)})
+        changed = changed_at if changed_at is not None else ntz_literal(processed_at)
+
+        if first_load:
+            # Nothing is stored yet, so nothing is read back: the manifest comes straight
+            # from the batch and the table is written in place. A marker records the
+            # manifest, so a retry after a partial failure does not log the keys again.
+            marker = f"{stage}/manifest.done"
+            if manifest_path is not None and not storage.exists(spark, marker):
+                flag = F.col("is_deleted").eqNullSafe(1) if "is_deleted" in batch.columns else F.lit(False)
+                rows = incoming.select(
+                    *self.keys,
+                    F.when(flag, F.lit("DELETE")).otherwise(F.lit("INSERT")).alias("operation"),
+                    F.lit(table_name or "").alias("table_name"),
+                    F.lit(run_id).alias("run_id"),
+                    changed.alias("changed_at"),
+                ).withColumn("change_date", F.to_date("changed_at"))
+                self._append_manifest(rows, manifest_path)
+                storage.write_text(spark, marker, run_id)
+            self._write_buckets(incoming.drop(*landing), self.path)
+            storage.write_text(spark, committed, "")
+            storage.delete(spark, stage)
+            metrics = {**_observed(read_obs), **_observed(cur_obs)} if observe else {}
+            return MergeResult(run_id, [], [], metrics)
+
         observed = False
         if not storage.exists(spark, f"{staged_rows}/_SUCCESS"):
-            counted = batch.observe(read_obs, F.count(F.lit(1)).alias("rows_read")) if observe else batch
-            landing = [c for c in self.landing_order if c in batch.columns]
-            within = [F.col(c).desc_nulls_last() for c in (*self.stored_order, *landing)]
-            incoming = latest_by_key(counted, self.keys, within)
-            if observe:
-                incoming = incoming.observe(
-                    cur_obs,
-                    F.count(F.lit(1)).alias("rows_current"),
-                    F.count_if(F.col("is_deleted").eqNullSafe(1)).alias("tombstones")
-                    if "is_deleted" in batch.columns
-                    else F.lit(0).alias("tombstones"),
-                )
-            incoming = incoming.withColumns(
-                {RUN_ID: F.lit(run_id), PROCESSED_AT: ntz_literal(processed_at), _ARRIVAL: F.lit(1)}
-            )
-            existed = self.exists()
+            incoming = incoming.withColumn(_ARRIVAL, F.lit(1))
             if existed:
                 stored = self.read_buckets(touched_list).withColumn(_ARRIVAL, F.lit(0))
                 combined = union_evolving(stored, incoming)
@@ -183,7 +212,7 @@ class KeyedTable:
             if deleted_keys is not None:
                 merged = anti_join_keys(merged, deleted_keys, self.keys)
             merged = merged.drop(_ARRIVAL, *landing)
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged_rows)
+            self._write_buckets(merged, staged_rows, dynamic=False)
             observed = observe
             if manifest_path is not None:
                 after = spark.read.schema(merged.schema).parquet(staged_rows)
@@ -194,29 +223,16 @@ class KeyedTable:
                     deleted_keys,
                     run_id,
                     table_name or "",
-                    changed_at if changed_at is not None else ntz_literal(processed_at),
+                    changed,
                 ).write.mode("overwrite").parquet(staged_manifest)
 
         if manifest_path is not None and storage.exists(spark, f"{staged_manifest}/_SUCCESS"):
-            # Dynamic overwrite of this run's own partition: a retry replaces, never duplicates.
-            (
-                spark.read.parquet(staged_manifest)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("table_name", "change_date", "run_id")
-                .parquet(manifest_path)
-            )
+            self._append_manifest(spark.read.parquet(staged_manifest), manifest_path)
 
         present = {int(n.split("=", 1)[1]) for n in storage.list_children(spark, staged_rows) if n.startswith(f"{BUCKET}=")}
         if present:
-            (
-                spark.read.parquet(staged_rows)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(self.path)
-            )
-        emptied = sorted(touched - present)
+            self._write_buckets(spark.read.parquet(staged_rows), self.path)
+        emptied = sorted(set(touched_list) - present)
         for b in emptied:
             storage.delete(spark, f"{self.path}/{BUCKET}={b}")
         storage.write_text(spark, committed, ",".join(str(b) for b in touched_list))
@@ -227,6 +243,30 @@ class KeyedTable:
             metrics.update(_observed(cur_obs))
         return MergeResult(run_id, touched_list, emptied, metrics)
 
+    @staticmethod
+    def _write_buckets(df: DataFrame, path: str, dynamic: bool = True) -> None:
+        """Write rows into their bucket directories.
+
+        The rebalance hint lets adaptive execution pack small buckets into one file
+        and split a large bucket over several tasks, instead of every task writing a
+        sliver of every bucket.
+        """
+        writer = df.hint("rebalance", BUCKET).write.mode("overwrite")
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BUCKET).parquet(path)
+
+    @staticmethod
+    def _append_manifest(rows: DataFrame, manifest_path: str) -> None:
+        # Dynamic overwrite of this run's own partition: a retry replaces, never duplicates.
+        (
+            rows.hint("rebalance", "table_name", "change_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("table_name", "change_date", "run_id")
+            .parquet(manifest_path)
+        )
+
     def _manifest_rows(
         self,
         incoming: DataFrame,

@@ -164,20 +164,38 @@ def _named_values(one_row: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def evaluate_table(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Results of every rule over one table: one aggregate for all row rules plus the row
-    count, one grouping per distinct key set, as (validation_name, actual) rows."""
-    parts: list[DataFrame] = []
+    """Results of every rule over one table, as (validation_name, actual) rows.
+
+    With one uniqueness rule, everything comes from a single grouping on that key:
+    per key, the row count and each row rule's violations; then one tiny global
+    aggregate. A current-state table is already partitioned by its key, so the
+    grouping adds no shuffle. Other key sets get a grouping of their own.
+    """
     row_rules = [r for r in rules if r.kind == "row"]
     empties = [r for r in rules if r.kind == "not_empty"]
-    aggs = [F.count_if(r.violation) for r in row_rules] + [F.count(F.lit(1)) for _ in empties]
+    uniques = [r for r in rules if r.kind == "unique"]
     names = [r.name for r in (*row_rules, *empties)]
-    if aggs:
-        one = df.agg(*[a.alias(f"c{i}") for i, a in enumerate(aggs)])
-        parts.append(_named_values(one, names))
-    for r in rules:
-        if r.kind == "unique":
-            dup = duplicated_keys(df, r.keys).withColumnRenamed("violations", "c0")
-            parts.append(_named_values(dup, [r.name]))
+    parts: list[DataFrame] = []
+    if uniques:
+        first, rest = uniques[0], uniques[1:]
+        per_key = df.groupBy(*first.keys).agg(
+            F.count(F.lit(1)).alias("__n"), *[F.count_if(r.violation).alias(f"v{i}") for i, r in enumerate(row_rules)]
+        )
+        one = per_key.agg(
+            *[F.sum(f"v{i}").alias(f"c{i}") for i in range(len(row_rules))],
+            *[F.coalesce(F.sum("__n"), F.lit(0)).alias(f"c{len(row_rules) + j}") for j in range(len(empties))],
+            F.count_if(F.col("__n") > 1).alias(f"c{len(names)}"),
+        )
+        parts.append(_named_values(one.na.fill(0), [*names, first.name]))
+    else:
+        rest = []
+        aggs = [F.count_if(r.violation) for r in row_rules] + [F.count(F.lit(1)) for _ in empties]
+        if aggs:
+            one = df.agg(*[a.alias(f"c{i}") for i, a in enumerate(aggs)])
+            parts.append(_named_values(one, names))
+    for r in rest:
+        dup = duplicated_keys(df, r.keys).withColumnRenamed("violations", "c0")
+        parts.append(_named_values(dup, [r.name]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -114,7 +114,8 @@ def publish_gold(
     if target.keys:
         changes = diff(before, df, target.keys)
         write_feed(stamp(changes, run_id, changed_at), f"{location}/_feed/{target.name}")
-    writer = out.write.mode("overwrite")
+    # Rebalance on the partition columns: one file per small partition, several tasks for a big one.
+    writer = out.hint("rebalance", *parts).write.mode("overwrite")
     if target.replace_partitions_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*parts).parquet(path)
