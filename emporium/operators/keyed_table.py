@@ -132,11 +132,14 @@ class KeyedTable:
         deleted_keys: DataFrame | None = None,
         changed_at: Column | None = None,
         observe: bool = False,
+        null_safe_deletes: bool = False,
     ) -> MergeResult | None:
         """Merge one batch; ``None`` when the batch (and the delete list) is empty.
 
         With ``observe`` the load's row counts are taken on the staging write itself
-        (rows read, keys after dedup, tombstones) and returned in the result.
+        (rows read, keys after dedup, tombstones) and returned in the result. Deleted
+        keys never match NULL unless ``null_safe_deletes`` (for tables where NULL is a
+        group value, such as summaries).
         """
         spark = self.spark
         committed = f"{self.path}/_committed/run_id={run_id}"
@@ -210,7 +213,7 @@ class KeyedTable:
                 combined = incoming
             merged = latest_by_key(combined, self.keys, self._order(landing), total_order=False)
             if deleted_keys is not None:
-                merged = anti_join_keys(merged, deleted_keys, self.keys)
+                merged = anti_join_keys(merged, deleted_keys, self.keys, null_safe=null_safe_deletes)
             merged = merged.drop(_ARRIVAL, *landing)
             self._write_buckets(merged, staged_rows, dynamic=False)
             observed = observe

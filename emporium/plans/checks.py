@@ -179,3 +179,38 @@ def gold_quality_suite(spark: SparkSession, root: str) -> DataFrame:
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
     """The dated CSV report of the Silver rules, as written (one row per rule)."""
     return silver_quality_suite(spark, root)
+
+
+def validate_silver(spark: SparkSession, model: ShopModel, report_folder: str, enforce: bool = True) -> DataFrame:
+    """Run the Silver rules, write the dated report, then stop on a failed CRITICAL rule."""
+    run_time = utc_now()
+    report = Q.report_rows(rules.run_silver_suite(spark, model), "shop", "validate_silver", run_time)
+    path = Q.write_report(report, report_folder, run_time.date())
+    written = spark.read.option("header", True).csv(path) if path else report.limit(0)
+    if enforce:
+        Q.quality_gate(written, Q.SILVER_BLOCKING)
+    return written
+
+
+def validate_gold(spark: SparkSession, tables: dict[str, DataFrame], report_folder: str, enforce: bool = True) -> DataFrame:
+    """Run the Gold rules, write the dated report, then stop on a failed CRITICAL or ERROR rule."""
+    run_time = utc_now()
+    report = Q.report_rows(rules.run_gold_suite(spark, tables), "shop", "validate_gold", run_time)
+    path = Q.write_report(report, report_folder, run_time.date())
+    written = spark.read.option("header", True).csv(path) if path else report.limit(0)
+    if enforce:
+        Q.quality_gate(written, Q.GOLD_BLOCKING)
+    return written
+
+
+def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Payments conformed to the shop's column types; failed conversions counted per column."""
+    from emporium.sources.extracts import conform_types as conform
+
+    types = {
+        "order_id": "varchar", "payment_sequential": "int", "payment_type": "varchar",
+        "payment_installments": "tinyint", "payment_value": "decimal", "created_at": "datetime",
+        "updated_at": "datetime", "is_deleted": "tinyint", "legacy_note": "varchar", "extracted_at": "geometry",
+    }
+    _, failures = conform(read_landed(spark, root, "order_payments"), types)
+    return failures

@@ -20,7 +20,7 @@ from emporium.functions.time import ntz_literal
 from emporium.operators import storage
 from emporium.operators.change_feed import diff, stamp, write_feed
 from emporium.operators.keyed_table import BUCKET, KeyedTable
-from emporium.operators.keys import union_distinct_keys
+from emporium.operators.keys import key_condition, union_distinct_keys
 from emporium.operators.partitioned_table import replace_groups
 from emporium.plans import gold, silver
 from emporium.plans.model import ShopModel
@@ -124,10 +124,14 @@ def read_watermark(spark: SparkSession, location: str) -> _dt.datetime | None:
     return _dt.datetime.fromisoformat(v) if v else None
 
 
-def publish_all(spark: SparkSession, model: ShopModel, location: str, run_id: str) -> None:
-    """Guard and write all eleven Gold tables, each feed before its table."""
+def publish_all(spark: SparkSession, model: ShopModel, location: str, run_id: str, strict_inventory_status: bool = True) -> None:
+    """Guard and write all eleven Gold tables, each feed before its table.
+
+    With ``strict_inventory_status`` (the default) a warehouse and product group
+    whose rows disagree on status stops the build before anything is written.
+    """
     frames = gold_frames(model)
-    if gold.status_conflicts(frames["dim_inventory"]).limit(1).count():
+    if strict_inventory_status and gold.status_conflicts(frames["dim_inventory"]).limit(1).count():
         raise ValueError("inventory_summary: a warehouse and product group has more than one inventory_status")
     changed_at = ntz_literal(utc_now())
     for name, df in frames.items():
@@ -142,12 +146,14 @@ def _summary(spark: SparkSession, location: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
-def build_gold_full(spark: SparkSession, root: str, location: str | None = None, upto=None) -> DataFrame:
+def build_gold_full(
+    spark: SparkSession, root: str, location: str | None = None, upto=None, strict_inventory_status: bool = True
+) -> DataFrame:
     """Full build: every Silver table, then all Gold tables, then the watermark; rows per table."""
     location = location or new_location(spark, "gold-full")
     run_id = new_run_id()
     load_all_silver(spark, root, location, run_id, upto=upto)
-    publish_all(spark, SilverStore(spark, root, location), location, run_id)
+    publish_all(spark, SilverStore(spark, root, location), location, run_id, strict_inventory_status)
     save_watermark(spark, location, newest_landing(spark, root) if upto is None else upto)
     return _summary(spark, location)
 
@@ -169,7 +175,7 @@ def _replace(spark, location, name, new_rows, affected, group_keys, run_id, chan
     target = GOLD_TARGETS[name]
     path = f"{location}/{name}"
     stored = read_table(spark, path)
-    old = stored.join(affected, group_keys, "left_semi").drop(BUCKET)
+    old = stored.join(affected, key_condition(stored, affected, group_keys, null_safe=True), "left_semi").drop(BUCKET)
     old_path = f"{location}/_staging/{run_id}/{name}-before"
     old.write.mode("overwrite").parquet(old_path)
     old = spark.read.parquet(old_path)
@@ -182,7 +188,11 @@ def _replace(spark, location, name, new_rows, affected, group_keys, run_id, chan
 
 
 def refresh_gold_incremental(
-    spark: SparkSession, root: str, days_back: int = 90, location: str | None = None
+    spark: SparkSession,
+    root: str,
+    days_back: int = 90,
+    location: str | None = None,
+    strict_inventory_status: bool = True,
 ) -> DataFrame:
     """Full build up to a watermark, then one incremental run over the landings after it.
 
@@ -192,7 +202,7 @@ def refresh_gold_incremental(
     location = location or new_location(spark, "gold-incremental")
     newest = newest_landing(spark, root)
     cut = newest - _dt.timedelta(days=days_back)
-    build_gold_full(spark, root, location, upto=cut)
+    build_gold_full(spark, root, location, upto=cut, strict_inventory_status=strict_inventory_status)
     watermark = read_watermark(spark, location)
     run_id = new_run_id()
     load_all_silver(spark, root, location, run_id, after=watermark)
@@ -219,7 +229,7 @@ def refresh_gold_incremental(
     out.append(_replace(spark, location, "fact_sales", sales, orders, ["order_id"], run_id, changed_at))
     facts = read_table(spark, f"{location}/fact_sales").drop(BUCKET)
     dates = facts.join(orders, "order_id", "left_semi").select("purchase_date").unionByName(spark.read.parquet(dates_path)).distinct()
-    daily = gold.fact_sales_daily(facts.join(dates, "purchase_date", "left_semi"))
+    daily = gold.fact_sales_daily(facts.join(dates, key_condition(facts, dates, ["purchase_date"], null_safe=True), "left_semi"))
     out.append(_replace(spark, location, "fact_sales_daily", daily, dates, ["purchase_date"], run_id, changed_at))
     payments = gold.fact_payments(only("orders"), only("payments"))
     out.append(_replace(spark, location, "fact_payments", payments, orders, ["order_id"], run_id, changed_at))

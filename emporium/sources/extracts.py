@@ -43,14 +43,50 @@ def jdbc_table(
     return reader.load()
 
 
-def extract_since(table: DataFrame, column: str, watermark: _dt.datetime | None) -> DataFrame:
+def extract_since(
+    table: DataFrame, column: str, watermark: _dt.datetime | None, lookback: _dt.timedelta | None = None
+) -> DataFrame:
     """Rows strictly past the watermark; without one (first sight) every row.
 
-    NULL in the incremental column never qualifies once a watermark exists.
+    NULL in the incremental column never qualifies once a watermark exists. A
+    ``lookback`` re-reads a window before the cursor, for sources whose rows can
+    commit late; the keyed merge makes the re-read rows harmless.
     """
     if watermark is None:
         return table
-    return table.where(F.col(column) > ntz_literal(watermark))
+    start = watermark - lookback if lookback else watermark
+    return table.where(F.col(column) > ntz_literal(start))
+
+
+# Spark type for each source column type, by family.
+SOURCE_TYPES = {
+    "bigint": "bigint", "int": "bigint", "smallint": "bigint", "tinyint": "bigint",
+    "float": "double", "double": "double",
+    "decimal": "decimal(12,2)",
+    "varchar": "string", "char": "string", "text": "string",
+    "datetime": "timestamp_ntz", "timestamp": "timestamp_ntz", "date": "timestamp_ntz",
+}
+
+
+def conform_types(df: DataFrame, source_types: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Cast columns to the Spark type of their source type, in one projection.
+
+    Columns the frame lacks and unknown source types are skipped. A value that
+    does not convert becomes NULL instead of failing the load; the second frame
+    counts those values per column (one aggregate), so they can be reported.
+    """
+    targets = {
+        c: SOURCE_TYPES[t.lower()]
+        for c, t in source_types.items()
+        if c in df.columns and t.lower() in SOURCE_TYPES
+    }
+    cast = df.withColumns({c: F.col(c).try_cast(t) for c, t in targets.items()})
+    failed = df.select(
+        *[(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).alias(c) for c, t in targets.items()]
+    ).agg(*[F.count_if(c).alias(c) for c in targets])
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("target_type"), F.col(c).alias("failed")) for c, t in targets.items()]
+    report = failed.select(F.explode(F.array(*pairs)).alias("r")).select("r.*")
+    return cast, report
 
 
 def land_extract(rows: DataFrame, landing_root: str, table: str, landed_at: _dt.datetime | None = None) -> str | None:

@@ -24,10 +24,18 @@ def test_diff_and_apply_round_trip(spark):
     assert spark_rows(replica) == spark_rows(after)
 
 
-def test_incremental_gold_equals_full_build(spark, small):
+import pytest
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_incremental_gold_equals_full_build(spark, scale):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     location = new_location(spark, "gold-check")
-    pipeline.refresh_gold_incremental(spark, small, location=location)
-    model = ShopModel(spark, small)
+    # The odd tables hold a status conflict; the check here is about incremental equality.
+    pipeline.refresh_gold_incremental(spark, root, location=location, strict_inventory_status=False)
+    model = ShopModel(spark, root)
     for name in ("dim_customer", "dim_product", "dim_seller", "fact_sales", "fact_payments", "fact_sales_daily"):
         want = getattr(model, name)()
         got = read_table(spark, f"{location}/{name}").select(*want.columns)

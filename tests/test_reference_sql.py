@@ -87,6 +87,7 @@ ODD = [
     "silver_shipment", "silver_geolocation", "silver_shipment_vendor_status", "fact_sales", "fact_payments",
     "fact_sales_daily", "fact_shipment_delivery", "check_range", "check_length",
     "parse_timestamps", "change_manifest", "gold_change_feed", "cascade_deletes",
+    "refresh_inventory_summary", "refresh_sales_daily", "refresh_shipment_snapshot", "silver_upsert",
 ]
 
 
