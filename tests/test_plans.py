@@ -31,3 +31,15 @@ def test_gold_plans_have_no_python_udf(spark, small):
     for df in (m.fact_sales(), m.fact_payments(), m.fact_sales_daily(), m.fact_shipment_delivery()):
         p = _plan(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_bucket_reads_prune_directories(spark, small):
+    from emporium.plans.publish import load_silver, silver_table
+    from emporium.plans.specs import SPECS
+    from emporium.session import new_location, new_run_id
+
+    spec = SPECS["order_items"]
+    location = new_location(spark, "prune")
+    load_silver(spark, read_landed(spark, small, spec.source), spec, location, new_run_id())
+    plan = silver_table(spark, location, spec).read_buckets([3, 5])._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [isnotnull(_bucket" in plan and "_bucket#" in plan and "IN (3,5)" in plan
