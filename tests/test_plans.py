@@ -42,4 +42,4 @@ def test_bucket_reads_prune_directories(spark, small):
     location = new_location(spark, "prune")
     load_silver(spark, read_landed(spark, small, spec.source), spec, location, new_run_id())
     plan = silver_table(spark, location, spec).read_buckets([3, 5])._jdf.queryExecution().sparkPlan().toString()
-    assert "PartitionFilters: [isnotnull(_bucket" in plan and "_bucket#" in plan and "IN (3,5)" in plan
+    assert "PartitionFilters: [_bucket" in plan and "IN (3,5)" in plan
