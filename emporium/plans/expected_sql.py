@@ -1,8 +1,8 @@
-"""Reference SQL of the shop model, for checking the Spark jobs against another engine.
+"""Expected-result SQL of the shop model, for checking the Spark jobs against another engine.
 
 Each ``sql/<name>.sql`` file states what one query returns, in plain SQL over the
 landed tables. A file may read other files' results by name; its first line
-``-- uses: a, b`` lists them, and ``reference_sql`` inlines them as common table
+``-- uses: a, b`` lists them, and ``expected_sql`` inlines them as common table
 expressions so the returned text is one self-contained statement.
 """
 
@@ -24,7 +24,7 @@ def _uses(text: str) -> list[str]:
     return []
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The statement for ``name`` with every table it uses inlined as a CTE."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     deps = _uses(text)

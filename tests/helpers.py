@@ -1,4 +1,4 @@
-"""Test helpers: compare a Spark result with reference SQL run by DuckDB on the same tables."""
+"""Test helpers: compare a Spark result with expected-result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
-"""Each job against its reference SQL, run by DuckDB over the same landed tables."""
+"""Each job against its expected-result SQL, run by DuckDB over the same landed tables."""
 
 import pytest
 
 from emporium.plans import analytics, changes, checks, incremental, jobs, landing, operator_jobs, pipeline
-from emporium.plans.reference_sql import reference_sql
+from emporium.plans.expected_sql import expected_sql
 from helpers import assert_same
 
 JOBS = {
@@ -82,8 +82,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, small, name):
-    assert_same(JOBS[name](spark, small), small, reference_sql(name), name)
+def test_job_matches_expected_sql(spark, small, name):
+    assert_same(JOBS[name](spark, small), small, expected_sql(name), name)
 
 
 ODD = [
@@ -96,8 +96,8 @@ ODD = [
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
-    assert_same(JOBS[name](spark, odd), odd, reference_sql(name), name)
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
+    assert_same(JOBS[name](spark, odd), odd, expected_sql(name), name)
 
 
 def test_inventory_summary_stops_when_a_group_disagrees_on_status(spark, odd):
