@@ -148,7 +148,6 @@ class KeyedTable:
             return MergeResult(run_id, [], [], {})
         stage = f"{self.path}/_staging/run_id={run_id}"
         staged_rows = f"{stage}/rows"
-        staged_manifest = f"{stage}/manifest"
         batch = batch.withColumn(BUCKET, self.bucket_column())
         existed = self.exists()
         first_load = not existed and deleted_keys is None and not storage.exists(spark, f"{staged_rows}/_SUCCESS")
@@ -217,20 +216,23 @@ class KeyedTable:
             merged = merged.drop(_ARRIVAL, *landing)
             self._write_buckets(merged, staged_rows, dynamic=False)
             observed = observe
-            if manifest_path is not None:
-                after = spark.read.schema(merged.schema).parquet(staged_rows)
-                self._manifest_rows(
-                    incoming.drop(_ARRIVAL),
-                    self.read_buckets(touched_list) if existed else None,
-                    after,
-                    deleted_keys,
-                    run_id,
-                    table_name or "",
-                    changed,
-                ).write.mode("overwrite").parquet(staged_manifest)
-
-        if manifest_path is not None and storage.exists(spark, f"{staged_manifest}/_SUCCESS"):
-            self._append_manifest(spark.read.parquet(staged_manifest), manifest_path)
+        marker = f"{stage}/manifest.done"
+        if manifest_path is not None and not storage.exists(spark, marker):
+            # Written in place before the table: the stored table is still the "before"
+            # state here, and the marker keeps a retry from logging the keys twice.
+            has_rows = any(n.startswith(f"{BUCKET}=") for n in storage.list_children(spark, staged_rows))
+            after = spark.read.parquet(staged_rows) if has_rows else None
+            rows = self._manifest_rows(
+                incoming.drop(_ARRIVAL) if _ARRIVAL in incoming.columns else incoming,
+                self.read_buckets(touched_list) if existed else None,
+                after,
+                deleted_keys,
+                run_id,
+                table_name or "",
+                changed,
+            )
+            self._append_manifest(rows, manifest_path)
+            storage.write_text(spark, marker, run_id)
 
         present = {int(n.split("=", 1)[1]) for n in storage.list_children(spark, staged_rows) if n.startswith(f"{BUCKET}=")}
         if present:
@@ -274,7 +276,7 @@ class KeyedTable:
         self,
         incoming: DataFrame,
         before: DataFrame | None,
-        after: DataFrame,
+        after: DataFrame | None,
         deleted_keys: DataFrame | None,
         run_id: str,
         table_name: str,
@@ -286,6 +288,8 @@ class KeyedTable:
         if deleted_keys is not None:
             incoming_keys = incoming_keys.unionByName(deleted_keys.select(*keys))
         incoming_keys = incoming_keys.distinct()
+        if after is None:
+            after = incoming.limit(0)
         flag = F.col("is_deleted") if "is_deleted" in after.columns else F.lit(None).cast("long")
         now = after.select(*keys, flag.alias("__deleted"), F.lit(True).alias("__present"))
         ops = incoming_keys.join(now, key_condition(incoming_keys, now, keys, null_safe=True), "left").select(

@@ -156,8 +156,14 @@ def silver_quality_suite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_tables(model: ShopModel) -> dict[str, DataFrame]:
-    sales = model.fact_sales()
-    inv = model.dim_inventory()
+    """The eight checked Gold tables. The sales fact and the inventory dimension feed
+    several rules each, so they are checkpointed once (a reliable checkpoint in the
+    shared checkpoint folder) instead of being derived again for every rule family."""
+    from emporium.session import shared_root
+
+    shared_root(model.spark)
+    sales = model.fact_sales().checkpoint(eager=True)
+    inv = model.dim_inventory().checkpoint(eager=True)
     return {
         "dim_customer": model.dim_customer(),
         "dim_product": model.dim_product(),

@@ -28,9 +28,8 @@ def utc_now() -> _dt.datetime:
 
 
 def batch_changed_at(batch: DataFrame, column: str) -> Column:
-    """The batch's newest landing time as a literal (one bounded aggregate)."""
-    value = batch.agg(F.max(column)).first()[0]
-    return ntz_literal(value) if value is not None else F.lit(None).cast("timestamp_ntz")
+    """The batch's newest landing time, as a scalar subquery evaluated with the write."""
+    return batch.select(F.max(column)).scalar()
 
 
 def silver_table(spark: SparkSession, location: str, spec: TableSpec) -> KeyedTable:
