@@ -176,6 +176,13 @@ def gold_tables(model: ShopModel) -> dict[str, DataFrame]:
     }
 
 
+def gold_tables_names() -> list[str]:
+    return [
+        "dim_customer", "dim_product", "dim_seller", "dim_inventory",
+        "fact_sales", "fact_payments", "fact_sales_daily", "inventory_summary",
+    ]
+
+
 def gold_quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """All 53 Gold rules, reconciliations and foreign keys included; writes and returns the report."""
     results = rules.run_gold_suite(spark, gold_tables(ShopModel(spark, root)))

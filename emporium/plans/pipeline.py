@@ -206,6 +206,17 @@ def refresh_gold_incremental(
     watermark = read_watermark(spark, location)
     run_id = new_run_id()
     load_all_silver(spark, root, location, run_id, after=watermark)
+    return apply_incremental(spark, root, location, watermark, run_id)
+
+
+def apply_incremental(
+    spark: SparkSession, root: str, location: str, watermark, run_id: str, save: bool = True
+) -> DataFrame:
+    """Refresh Gold from the Silver changes logged past ``watermark``; with ``save``, advance it.
+
+    The Silver merges of the run must already be done. Returns the run's feed
+    counts per table and operation.
+    """
     store = SilverStore(spark, root, location)
     changed_at = ntz_literal(utc_now())
     out: list[DataFrame] = []
@@ -241,5 +252,34 @@ def refresh_gold_incremental(
         guard_unique(rows, [key], name)
         out.append(_replace(spark, location, name, rows, keys, [key], run_id, changed_at))
 
-    save_watermark(spark, location, newest_landing(spark, root, after=watermark) or watermark)
+    if save:
+        save_watermark(spark, location, newest_landing(spark, root, after=watermark) or watermark)
     return functools.reduce(DataFrame.unionByName, out)
+
+
+def run_daily(spark: SparkSession, root: str, location: str, strict_inventory_status: bool = True) -> DataFrame:
+    """One daily run end to end: Silver, Silver rules, Gold, Gold rules, watermark.
+
+    Each rule suite writes its dated report under ``location`` and then stops the
+    run on a blocking failure (Silver: CRITICAL; Gold: CRITICAL or ERROR), so a
+    failed check never lets the watermark move past data it did not accept. The
+    first run is a full build; later runs merge the landings past the watermark.
+    """
+    from emporium.plans import checks
+
+    watermark = read_watermark(spark, location)
+    run_id = new_run_id()
+    load_all_silver(spark, root, location, run_id, after=watermark)
+    store = SilverStore(spark, root, location)
+    checks.validate_silver(spark, store, f"{location}/_reports/silver")
+    if watermark is None:
+        publish_all(spark, store, location, run_id, strict_inventory_status)
+        new_mark = newest_landing(spark, root)
+    tables = {name: read_table(spark, f"{location}/{name}").drop(BUCKET) for name in checks.gold_tables_names()}
+    if watermark is not None:
+        apply_incremental(spark, root, location, watermark, run_id, save=False)
+        new_mark = newest_landing(spark, root, after=watermark) or watermark
+        tables = {name: read_table(spark, f"{location}/{name}").drop(BUCKET) for name in checks.gold_tables_names()}
+    checks.validate_gold(spark, tables, f"{location}/_reports/gold")
+    save_watermark(spark, location, new_mark)
+    return _summary(spark, location)

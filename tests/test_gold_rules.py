@@ -120,3 +120,20 @@ def test_table_rules_fail_on_planted_faults(spark):
     assert res["customers.unique_customer_id"] == "FAIL"
     assert res["customers.customer_state.allowed_values"] == "FAIL"
     assert res["customers.loyalty_points.range_0.."] == "FAIL"
+
+
+def test_daily_run_stops_after_writing_the_report(spark, small):
+    # The landed customers hold NULL cities, a CRITICAL Silver rule: the run must stop
+    # at the Silver gate, after its report is on disk and before any Gold table exists.
+    import os
+
+    from emporium.plans import pipeline
+    from emporium.session import new_location
+
+    location = new_location(spark, "daily")
+    with pytest.raises(Q.QualityGateError):
+        pipeline.run_daily(spark, small, location)
+    reports = spark.read.option("header", True).csv(f"{location}/_reports/silver")
+    assert reports.count() == 130
+    assert not os.path.exists(f"{location}/fact_sales".replace("file:", ""))
+    assert pipeline.read_watermark(spark, location) is None
