@@ -71,6 +71,42 @@ def diff(before: DataFrame | None, after: DataFrame, keys: Sequence[str]) -> Dat
     return j.select(*out, "operation")
 
 
+def diff_groups(before: DataFrame | None, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``diff`` for tables where a key can hold several rows (one line, two shipments).
+
+    Each key's rows are compared as a multiset through their count and the sum of
+    64-bit row hashes, so no key's rows are ever gathered in one place. A changed
+    key gives all its new rows as INSERT or UPDATE; a vanished key gives one
+    key-only DELETE row.
+    """
+    cols = after.columns
+    if before is None:
+        return after.withColumn("operation", F.lit("INSERT"))
+
+    def digest(df: DataFrame, tag: str) -> DataFrame:
+        h = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{tag}_n"), F.sum(h).alias(f"{tag}_s"))
+
+    a, b = digest(after, "a"), digest(before.select(*cols), "b")
+    j = a.join(b, key_condition(a, b, keys, null_safe=True), "full_outer").select(
+        *[F.coalesce(a[k], b[k]).alias(k) for k in keys], "a_n", "a_s", "b_n", "b_s"
+    )
+    op = (
+        F.when(F.col("b_n").isNull(), F.lit("INSERT"))
+        .when(F.col("a_n").isNull(), F.lit("DELETE"))
+        .when(~(F.col("a_n").eqNullSafe(F.col("b_n")) & F.col("a_s").eqNullSafe(F.col("b_s"))), F.lit("UPDATE"))
+    )
+    changed = j.select(*keys, op.alias("operation")).where(F.col("operation").isNotNull())
+    upserts = changed.where(F.col("operation") != "DELETE")
+    rows = after.join(upserts, key_condition(after, upserts, keys, null_safe=True), "inner").select(
+        *[after[c] for c in cols], upserts["operation"]
+    )
+    deletes = changed.where(F.col("operation") == "DELETE").select(
+        *[(F.col(c) if c in keys else F.lit(None).cast(after.schema[c].dataType)).alias(c) for c in cols], "operation"
+    )
+    return rows.unionByName(deletes)
+
+
 def stamp(changes: DataFrame, run_id: str, changed_at: Column) -> DataFrame:
     return changes.withColumns({"pipeline_run_id": F.lit(run_id), "changed_at": changed_at})
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Column:
@@ -41,7 +40,3 @@ def union_distinct_keys(*frames: DataFrame, keys: Sequence[str]) -> DataFrame:
 def delete_by_keys(rows: DataFrame, deleted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Physically remove the listed keys; NULL keys never match a delete."""
     return anti_join_keys(rows, deleted, keys)
-
-
-def values_as_literals(values: Sequence[object]) -> list[Column]:
-    return [F.lit(v) for v in values]

@@ -13,12 +13,12 @@ import datetime as _dt
 import functools
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.time import ntz_literal
 from emporium.operators import storage
-from emporium.operators.change_feed import diff, stamp, write_feed
+from emporium.operators.change_feed import diff, diff_groups, stamp, write_feed
 from emporium.operators.keyed_table import BUCKET, KeyedTable
 from emporium.operators.keys import key_condition, union_distinct_keys
 from emporium.operators.partitioned_table import replace_groups
@@ -179,7 +179,8 @@ def _replace(spark, location, name, new_rows, affected, group_keys, run_id, chan
     old_path = f"{location}/_staging/{run_id}/{name}-before"
     old.write.mode("overwrite").parquet(old_path)
     old = spark.read.parquet(old_path)
-    changes = stamp(diff(old, new_rows, target.keys), run_id, changed_at)
+    compare = diff if target.guard_unique else diff_groups
+    changes = stamp(compare(old, new_rows, target.keys), run_id, changed_at)
     write_feed(changes, f"{location}/_feed/{name}")
     rows = new_rows.withColumn(BUCKET, F.pmod(F.hash(*[F.col(k).cast("string") for k in target.keys]), F.lit(32)).cast("int")) if target.bucketed else new_rows
     parts = [BUCKET] if target.bucketed else list(target.partition_by)

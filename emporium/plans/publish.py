@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.buckets import bucket_of
-from emporium.functions.time import ntz_literal
 from emporium.operators import storage
-from emporium.operators.change_feed import diff, stamp, write_feed
+from emporium.operators.change_feed import diff, diff_groups, stamp, write_feed
 from emporium.operators.keyed_table import BUCKET, KeyedTable, MergeResult
 from emporium.plans.silver import cleanse, distinct_points
 from emporium.plans.specs import TableSpec
@@ -111,7 +110,7 @@ def publish_gold(
         # Only the partitions this run rewrites are compared; older ones stay as they are.
         before = before.join(df.select(*parts).distinct(), list(parts), "left_semi")
     if target.keys:
-        changes = diff(before, df, target.keys)
+        changes = diff(before, df, target.keys) if target.guard_unique else diff_groups(before, df, target.keys)
         write_feed(stamp(changes, run_id, changed_at), f"{location}/_feed/{target.name}")
     # Rebalance on the partition columns: one file per small partition, several tasks for a big one.
     writer = out.hint("rebalance", *parts).write.mode("overwrite")

@@ -1,7 +1,5 @@
 """Change feeds replay to the table they describe; incremental Gold equals a full build."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from emporium.operators.change_feed import apply_feed, diff
@@ -42,3 +40,13 @@ def test_incremental_gold_equals_full_build(spark, scale):
         assert spark_rows(got) == spark_rows(want), name
     feed = spark.read.parquet(f"{location}/_feed/fact_sales_daily")
     assert set(feed.columns) >= {"operation", "pipeline_run_id", "changed_at"}
+
+
+def test_group_diff_compares_rows_of_a_key_as_a_set(spark):
+    from emporium.operators.change_feed import diff_groups
+
+    schema = "k string, ship string"
+    before = spark.createDataFrame([("a", "s1"), ("a", "s2"), ("b", "s1"), ("c", "s1")], schema)
+    after = spark.createDataFrame([("a", "s2"), ("a", "s1"), ("b", "s1"), ("b", "s9"), ("d", "s1")], schema)
+    got = sorted((r["k"], r["ship"], r["operation"]) for r in diff_groups(before, after, ["k"]).collect())
+    assert got == [("b", "s1", "UPDATE"), ("b", "s9", "UPDATE"), ("c", None, "DELETE"), ("d", "s1", "INSERT")]

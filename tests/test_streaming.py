@@ -6,7 +6,6 @@ from emporium.plans.specs import SPECS
 from emporium.plans.publish import silver_table
 from emporium.session import new_location
 from emporium.streaming.keyed_stream import batch_run_id, run_silver_stream
-from helpers import spark_rows
 
 T = dt.datetime
 SCHEMA = (
