@@ -10,8 +10,6 @@ from pathlib import Path
 
 import duckdb
 
-SQL_ROOT = Path(__file__).resolve().parent.parent / "emporium"
-
 
 def data_dir(scale: str) -> str:
     """Folder of one scale (sf0.001, sf0.01, sf0.1, odd) under TEST_DATA_DIR."""
