@@ -19,6 +19,7 @@ itself rather than by extra passes over the data.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -36,6 +37,7 @@ BUCKET = "_bucket"
 RUN_ID = "_silver_run_id"
 PROCESSED_AT = "_silver_processed_at"
 _ARRIVAL = "__arrival"
+PROPERTIES = "_table.json"
 
 
 @dataclass
@@ -76,6 +78,17 @@ class KeyedTable:
         # Bucketing on a prefix of the key (order_id for order lines) keeps all rows
         # of one order in one bucket, so lookups by that prefix prune buckets too.
         self.bucket_keys = list(bucket_keys) if bucket_keys else list(self.keys)
+        # A written table's bucketing is a property of the table: readers and later
+        # merges use the stored one, whatever this handle was opened with.
+        stored = storage.read_text(spark, f"{self.path}/{PROPERTIES}")
+        if stored:
+            props = json.loads(stored)
+            self.buckets = int(props["buckets"])
+            self.bucket_keys = list(props["bucket_keys"])
+
+    def _save_properties(self) -> None:
+        props = {"keys": self.keys, "buckets": self.buckets, "bucket_keys": self.bucket_keys}
+        storage.write_text(self.spark, f"{self.path}/{PROPERTIES}", json.dumps(props))
 
     # Reading.
 
@@ -196,6 +209,7 @@ class KeyedTable:
                 ).withColumn("change_date", F.to_date("changed_at"))
                 self._append_manifest(rows, manifest_path)
                 storage.write_text(spark, marker, run_id)
+            self._save_properties()
             self._write_buckets(incoming.drop(*landing), self.path)
             storage.write_text(spark, committed, "")
             storage.delete(spark, stage)
@@ -236,6 +250,8 @@ class KeyedTable:
 
         present = {int(n.split("=", 1)[1]) for n in storage.list_children(spark, staged_rows) if n.startswith(f"{BUCKET}=")}
         if present:
+            if not existed:
+                self._save_properties()
             self._write_buckets(spark.read.parquet(staged_rows), self.path)
         emptied = sorted(set(touched_list) - present)
         for b in emptied:

@@ -127,3 +127,13 @@ def test_replayed_manifest_equals_merging_batch_by_batch(spark, odd):
     replayed = replay.replay_manifest(rows, spec.keys, spec.stored_order, spec.landing_order, spec.columns)
     replayed = replayed.where(F.col("change_date") >= cut).select("change_date", "order_id", "operation")
     assert spark_rows(brute) == spark_rows(replayed)
+
+
+def test_bucketing_is_a_stored_table_property(spark):
+    path = new_location(spark, "props") + "/orders"
+    t = KeyedTable(spark, path, ["order_id"], ["updated_at"], ["extracted_at"], buckets=8)
+    t.merge(spark.createDataFrame([("a", "CREATED", T(2018, 1, 1), 0, T(2018, 1, 2))], SCHEMA), run_id="r1", processed_at=utc_now())
+    reopened = KeyedTable(spark, path, ["order_id"], ["updated_at"], ["extracted_at"])
+    assert reopened.buckets == 8
+    keys = spark.createDataFrame([("a",)], "order_id string")
+    assert [r["order_id"] for r in reopened.lookup(keys).collect()] == ["a"]
