@@ -89,7 +89,7 @@ def is_held_out(ident: Column) -> Column:
 def toxicity_model(spark: SparkSession, root: str, documents: DataFrame) -> toxicity.ToxicityModel:
     """A classifier trained on the documents' labels, without the held-out quarter."""
     labels = corpus_table(spark, root, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"), F.col("toxic") == 1)
+    return toxicity.fit_toxicity(documents.select("doc_id", "text").join(toxicity.sampled_labels(labels), "doc_id"), F.col("toxic") == 1)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

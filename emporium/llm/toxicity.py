@@ -85,19 +85,24 @@ def known_features(data: np.ndarray, bounds: np.ndarray, features: np.ndarray) -
     return pairs // len(features), pairs % len(features)
 
 
-def fit_toxicity(examples: DataFrame, toxic: Column, text: str = "text", most_rows: int = 40_000) -> ToxicityModel:
+def sampled_labels(labels: DataFrame, ident: str = "doc_id", most_rows: int = 40_000) -> DataFrame:
+    """About ``most_rows`` labels at most, picked by a hash of ident and marked for broadcast to the texts.
+
+    This bounds what training shuffles and what the driver holds, whatever the size of
+    the corpus.
+    """
+    total = labels.count()
+    share = min(1_000_000, most_rows * 1_000_000 // max(total, 1))
+    return F.broadcast(labels.where(F.pmod(F.xxhash64(ident, F.lit("sample")), F.lit(1_000_000)) < share))
+
+
+def fit_toxicity(examples: DataFrame, toxic: Column, text: str = "text") -> ToxicityModel:
     """Trains on ``examples``: rows with ``toxic`` true are confirmed, and all rows serve as unlabelled text.
 
-    The share of confirmed rows is taken as the share of toxic texts. At most about
-    ``most_rows`` rows, picked by a hash of their text, are used; this bounds what
-    the driver holds. Null texts count as empty. Without confirmed rows every text
-    gets a score near zero.
+    The share of confirmed rows is taken as the share of toxic texts. Null texts count
+    as empty. Without confirmed rows every text gets a score near zero.
     """
     labelled = examples.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"), F.coalesce(toxic, F.lit(False)).alias("_toxic"))
-    total = labelled.count()
-    if total > most_rows:
-        share = most_rows / total
-        labelled = labelled.where(F.pmod(F.xxhash64("_text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     labelled = settled(labelled)
     sizes = labelled.agg(F.count("*"), F.count_if("_toxic")).first()
     if not sizes[1]:
