@@ -130,7 +130,7 @@ def linked(cells: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarra
     small = np.flatnonzero((size > 1) & (size <= PAIRWISE))
     found = [(prints[:0], prints[:0])]
     for step in range(1, PAIRWISE):
-        left = small[: len(small) - step]
+        left = small[: max(len(small) - step, 0)]
         right = small[step:]
         close = (cells[left] == cells[right]) & (np.bitwise_count(prints[left] ^ prints[right]) <= 2)
         found.append((prints[left[close]], prints[right[close]]))
