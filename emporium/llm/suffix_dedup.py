@@ -54,13 +54,13 @@ def repeated_spans(light: DataFrame, length: int = LENGTH, most_in_task: int = M
     """Ranges of repeated bytes (_id, begin, end), which may overlap, from rows of ``_id`` and ``_text``."""
     reach = length - ANCHOR
     anchors = _stored(_anchors(light.where("_id is not null"), length), "anchors")
-    contexts = anchors.groupBy("key", "around").agg(F.count("*").alias("copies"), F.min(F.struct("_id", "at")).alias("first"))
+    contexts = anchors.groupBy("key", "around").agg(F.count("*").alias("copies"), F.first("_id").alias("_id"), F.first("at").alias("at"))
     contexts = _stored(contexts, "contexts")
     keys = contexts.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total")).where("total > 1")
     copied = contexts.where("copies > 1").select("key", "around")
     whole = anchors.join(copied, ["key", "around"]).select("_id", F.col("at") - F.col("before"), F.col("at") + ANCHOR + F.col("after"))
     mixed_keys = keys.where("kinds > 1").select("key", "kinds")
-    open_ends = contexts.join(mixed_keys, "key").select("key", "kinds", "copies", "first._id", "first.at")
+    open_ends = contexts.join(mixed_keys, "key").select("key", "kinds", "copies", "_id", "at")
     places = open_ends.groupBy("_id").agg(F.collect_list(F.struct("at", "key", "kinds", "copies")).alias("places"))
     around = light.join(small(_stored(places, "places")), "_id").mapInArrow(_surroundings(reach), SURROUNDINGS)
     around = _stored(around, "surroundings")
@@ -172,7 +172,7 @@ def spans_of(rows: pa.Table, reach: int) -> pa.RecordBatch:
     """(_id, begin, end) of the repeated bytes around each anchor, all rows of a key included."""
     rows = rows.combine_chunks()
     many = len(rows)
-    around = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8).reshape(many, -1)
+    around = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8).reshape(many, 2 * reach + ANCHOR)
     keys, at, before, after = (rows[c].to_numpy() for c in ("key", "at", "before", "after"))
     # classes[n]: rows in one class share the n bytes next to the anchor
     following, after_shared = sort_strings(keys, np.ascontiguousarray(around[:, reach + ANCHOR :]))

@@ -78,7 +78,7 @@ def test_crowded_cells_keep_every_link():
 
 
 def test_few_fingerprints_in_a_part():
-    prints = np.array([1, 3, 1 << 40, 7], np.uint64)
+    prints = np.array([1, 3, 15 << 40, 7], np.uint64)
     a, b = linked(np.array([5, 5, 5, 6]), prints)
     assert list(zip(a.tolist(), b.tolist())) == [(1, 3)]
     assert len(linked(np.zeros(0, np.int64), prints[:0])[0]) == 0

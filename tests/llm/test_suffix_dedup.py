@@ -3,9 +3,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from emporium.llm.suffix_dedup import remove_repeats
+from emporium.llm.suffix_dedup import remove_repeats, spans_of
 from emporium.llm.suffix_sort import sort_strings
 
 
@@ -65,5 +66,11 @@ def test_sorting_matches_plain_order():
         assert shared[n] == (common if g == h else -1)
 
 
+def test_part_without_rows():
+    names = ("key", "_id", "at", "before", "after", "bytes")
+    rows = pa.table({n: pa.array([], pa.binary() if n == "bytes" else pa.int64()) for n in names})
+    assert spans_of(rows, 136).num_rows == 0
+
+
 def test_empty_table(spark, documents):
     assert remove_repeats(documents(["x"]).limit(0)).collect() == []
