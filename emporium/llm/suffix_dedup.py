@@ -79,6 +79,11 @@ def _stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def in_parts(batch: pa.RecordBatch, rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that copies of their texts take little memory."""
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
 def slide(values: np.ndarray, width: int, better: np.ufunc) -> np.ndarray:
     """The least or greatest of each run of ``width`` values."""
     reach = 1
@@ -133,20 +138,19 @@ def _surroundings(reach: int):
     """Cuts out the bytes around each wanted place, padded with zeros beyond the text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                text = (row["_text"] or "").encode()
-                out = []
-                for p in row["places"]:
-                    at = p["at"]
-                    if at + ANCHOR > len(text):
-                        continue  # another row of the same ident
-                    before, after = min(at, reach), min(len(text) - at - ANCHOR, reach)
-                    around = bytes(reach - before) + text[at - before : at + ANCHOR + after] + bytes(reach - after)
-                    out.append((p["key"], p["kinds"], p["copies"], row["_id"], at, before, after, around))
-                names = ("key", "kinds", "copies", "_id", "at", "before", "after", "bytes")
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 8, types)], names)
+        for row in (part.to_pylist()[0] for batch in batches for part in in_parts(batch, 1)):
+            text = (row["_text"] or "").encode()
+            out = []
+            for p in row["places"]:
+                at = p["at"]
+                if at + ANCHOR > len(text):
+                    continue  # another row of the same ident
+                before, after = min(at, reach), min(len(text) - at - ANCHOR, reach)
+                around = bytes(reach - before) + text[at - before : at + ANCHOR + after] + bytes(reach - after)
+                out.append((p["key"], p["kinds"], p["copies"], row["_id"], at, before, after, around))
+            names = ("key", "kinds", "copies", "_id", "at", "before", "after", "bytes")
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 8, types)], names)
 
     return cut
 
@@ -216,8 +220,8 @@ def merged(begins: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        idents, texts, begins, ends = (c.to_pylist() for c in batch.columns)
+    for part in (part for batch in batches for part in in_parts(batch)):
+        idents, texts, begins, ends = (c.to_pylist() for c in part.columns)
         out = []
         for ident, text, b, e in zip(idents, texts, begins, ends):
             data = (text or "").encode()
