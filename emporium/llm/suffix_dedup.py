@@ -29,6 +29,8 @@ LENGTH = 200
 ANCHOR = 64
 #: Groups with more different surroundings are compared window by window across the cluster.
 MOST_IN_TASK = 20_000
+#: Per-document lists, under a kilobyte each on average, are broadcast to the texts up to so many documents.
+MOST_BROADCAST = 300_000
 SPANS = "_id long, begin int, end int"
 
 
@@ -47,7 +49,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, text: str = "text
     grouped = spans.groupBy("_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     grouped = _stored(grouped, "repeated-spans")
     schema = f"`{ident}` long, n_bytes long, n_removed long, n_spans long, text string, kept_sha256 string"
-    return light.join(small(grouped), "_id", "left").select("_id", "_text", "begins", "ends").mapInArrow(_cut, schema)
+    return light.join(small(grouped, MOST_BROADCAST), "_id", "left").select("_id", "_text", "begins", "ends").mapInArrow(_cut, schema)
 
 
 def repeated_spans(light: DataFrame, length: int = LENGTH, most_in_task: int = MOST_IN_TASK) -> DataFrame:
@@ -62,7 +64,7 @@ def repeated_spans(light: DataFrame, length: int = LENGTH, most_in_task: int = M
     mixed_keys = keys.where("kinds > 1").select("key", "kinds")
     open_ends = contexts.join(mixed_keys, "key").select("key", "kinds", "copies", "_id", "at")
     places = open_ends.groupBy("_id").agg(F.collect_list(F.struct("at", "key", "kinds", "copies")).alias("places"))
-    around = light.join(small(_stored(places, "places")), "_id").mapInArrow(_surroundings(reach), SURROUNDINGS)
+    around = light.join(small(_stored(places, "places"), MOST_BROADCAST), "_id").mapInArrow(_surroundings(reach), SURROUNDINGS)
     around = _stored(around, "surroundings")
     few = around.where(F.col("kinds") <= most_in_task).repartition("key").sortWithinPartitions("key").mapInArrow(_extents(reach), SPANS)
     many = _window_extents(around.where(F.col("kinds") > most_in_task), length)
