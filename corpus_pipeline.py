@@ -35,12 +35,8 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Cuts passages of 200 bytes and more that occur again anywhere; documents keep the rest of their text."""
-    cut = suffix_dedup.remove_repeats(documents, length=200).where("n_removed > 0")
-    changed = small(settled(cut.select(F.col("doc_id").alias("_cut_id"), F.col("text").alias("_cut_text"))), most=20_000)
-    joined = documents.join(changed, F.col("doc_id") == F.col("_cut_id"), "left")
-    text = F.when(F.col("_cut_id").isNotNull(), F.col("_cut_text")).otherwise(F.col("text"))
-    new = {"text": text, "n_chars": F.when(F.col("_cut_id").isNotNull(), F.length("_cut_text")).otherwise(F.col("n_chars"))}
-    return joined.select(*[new[c].cast(documents.schema[c].dataType).alias(c) if c in new else F.col(c) for c in documents.columns])
+    cut = suffix_dedup.cut_texts(documents, length=200)
+    return cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(*documents.columns)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from emporium.llm.ordering import small
 from emporium.llm.suffix_sort import sort_strings
 from emporium.llm.text_buffers import SpanHasher, mixed, text_slices
+from emporium.operators.storage import delete
 from emporium.session import new_location
 
 LENGTH = 200
@@ -45,27 +46,58 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, text: str = "text
     that share one lose what is repeated in any of them.
     """
     light = documents.select(F.col(ident).cast("long").alias("_id"), F.col(text).cast("string").alias("_text"))
-    spans = repeated_spans(light, length, most_in_task)
-    grouped = spans.groupBy("_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
-    grouped = _stored(grouped, "repeated-spans")
+    grouped = spans_by_document(light, length, most_in_task)
     schema = f"`{ident}` long, n_bytes long, n_removed long, n_spans long, text string, kept_sha256 string"
-    return light.join(small(grouped, MOST_BROADCAST), "_id", "left").select("_id", "_text", "begins", "ends").mapInArrow(_cut, schema)
+    return light.join(grouped, "_id", "left").select("_id", "_text", "begins", "ends").mapInArrow(_cut, schema)
+
+
+def cut_texts(documents: DataFrame, length: int = LENGTH, text: str = "text", ident: str = "doc_id") -> DataFrame:
+    """The documents, all columns kept, with repeated passages cut from their texts as remove_repeats does."""
+    light = documents.select(F.col(ident).cast("long").alias("_id"), F.col(text).cast("string").alias("_text"))
+    grouped = spans_by_document(light, length, MOST_IN_TASK).withColumnRenamed("_id", "_span_id")
+    at, width = documents.columns.index(text), len(documents.columns)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in in_parts(batch)):
+            texts = [
+                t if not b else remaining((t or "").encode(), merged(b, e)).decode("utf-8", "ignore")
+                for t, b, e in zip(*(part.column(i).to_pylist() for i in (at, width, width + 1)))
+            ]
+            columns = [*part.columns[:at], pa.array(texts, pa.string()), *part.columns[at + 1 : width]]
+            yield pa.RecordBatch.from_arrays(columns, part.schema.names[:width])
+
+    joined = documents.join(grouped, F.col(ident) == F.col("_span_id"), "left").drop("_span_id")
+    return joined.mapInArrow(cut, documents.schema)
+
+
+def spans_by_document(light: DataFrame, length: int, most_in_task: int) -> DataFrame:
+    """One row for each document with repeated bytes: lists of where they begin and end."""
+    made: list[str] = []
+    spans = repeated_spans(light, length, most_in_task, made)
+    grouped = spans.groupBy("_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
+    grouped = small(_stored(grouped, "repeated-spans", []), MOST_BROADCAST)
+    for path in made:  # only the grouped spans are read from here on
+        delete(light.sparkSession, path)
+    return grouped
 
-def repeated_spans(light: DataFrame, length: int = LENGTH, most_in_task: int = MOST_IN_TASK) -> DataFrame:
-    """Ranges of repeated bytes (_id, begin, end), which may overlap, from rows of ``_id`` and ``_text``."""
+
+def repeated_spans(light: DataFrame, length: int, most_in_task: int, made: list[str]) -> DataFrame:
+    """Ranges of repeated bytes (_id, begin, end), which may overlap, from rows of ``_id`` and ``_text``.
+
+    ``made`` receives the folders of the tables that the result reads.
+    """
     reach = length - ANCHOR
-    anchors = _stored(_anchors(light.where("_id is not null"), length), "anchors")
+    anchors = _stored(_anchors(light.where("_id is not null"), length), "anchors", made)
     contexts = anchors.groupBy("key", "around").agg(F.count("*").alias("copies"), F.first("_id").alias("_id"), F.first("at").alias("at"))
-    contexts = _stored(contexts, "contexts")
+    contexts = _stored(contexts, "contexts", made)
     keys = contexts.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total")).where("total > 1")
     copied = contexts.where("copies > 1").select("key", "around")
     whole = anchors.join(copied, ["key", "around"]).select("_id", F.col("at") - F.col("before"), F.col("at") + ANCHOR + F.col("after"))
     mixed_keys = keys.where("kinds > 1").select("key", "kinds")
     open_ends = contexts.join(mixed_keys, "key").select("key", "kinds", "copies", "_id", "at")
     places = open_ends.groupBy("_id").agg(F.collect_list(F.struct("at", "key", "kinds", "copies")).alias("places"))
-    around = light.join(small(_stored(places, "places"), MOST_BROADCAST), "_id").mapInArrow(_surroundings(reach), SURROUNDINGS)
-    around = _stored(around, "surroundings")
+    around = light.join(small(_stored(places, "places", made), MOST_BROADCAST), "_id").mapInArrow(_surroundings(reach), SURROUNDINGS)
+    around = _stored(around, "surroundings", made)
     few = around.where(F.col("kinds") <= most_in_task).repartition("key").sortWithinPartitions("key").mapInArrow(_extents(reach), SPANS)
     many = _window_extents(around.where(F.col("kinds") > most_in_task), length)
     return whole.toDF("_id", "begin", "end").union(few).union(many)
@@ -74,9 +106,10 @@ def repeated_spans(light: DataFrame, length: int = LENGTH, most_in_task: int = M
 SURROUNDINGS = "key long, kinds long, copies long, _id long, at int, before int, after int, bytes binary"
 
 
-def _stored(frame: DataFrame, label: str) -> DataFrame:
+def _stored(frame: DataFrame, label: str, made: list[str]) -> DataFrame:
     """The rows written once to the shared folder, compactly, and read from there."""
     path = new_location(frame.sparkSession, label)
+    made.append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.parquet(path)
 
@@ -221,6 +254,11 @@ def merged(begins: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return runs
 
 
+def remaining(data: bytes, runs: list[tuple[int, int]]) -> bytes:
+    """The bytes outside the runs."""
+    return b"".join(data[x:y] for x, y in zip([0, *[r[1] for r in runs]], [*[r[0] for r in runs], len(data)]))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (part for batch in batches for part in in_parts(batch)):
         idents, texts, begins, ends = (c.to_pylist() for c in part.columns)
@@ -228,7 +266,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ident, text, b, e in zip(idents, texts, begins, ends):
             data = (text or "").encode()
             runs = merged(b or [], e or [])
-            kept = b"".join(data[x:y] for x, y in zip([0, *[r[1] for r in runs]], [*[r[0] for r in runs], len(data)]))
+            kept = remaining(data, runs)
             out.append((ident, len(data), len(data) - len(kept), len(runs), kept.decode("utf-8", "ignore"), hashlib.sha256(kept).hexdigest()))
         names = ["i", "n_bytes", "n_removed", "n_spans", "text", "kept_sha256"]
         types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from emporium.llm.suffix_dedup import remove_repeats, spans_of
+from emporium.llm.suffix_dedup import cut_texts, remove_repeats, spans_of
 from emporium.llm.suffix_sort import sort_strings
 
 
@@ -51,6 +51,14 @@ def test_removed_bytes_match_definition(spark, documents, most_in_task):
     assert len(got) == len(rows) == len(want) and not wrong
 
 
+def test_cut_texts_keeps_other_columns(spark, documents):
+    passage = "".join(map(chr, range(200, 420)))
+    frame = documents([None, "a" + passage, passage + "b", "c"])
+    rows = {r["doc_id"]: r for r in cut_texts(frame).collect()}
+    assert cut_texts(frame).columns == frame.columns
+    assert [rows[i]["text"] for i in (0, 3, 6, 9)] == [None, "a", "b", "c"] and rows[3]["source"] == "made"
+
+
 def test_sorting_matches_plain_order():
     rng = np.random.default_rng(2)
     strings = rng.integers(97, 99, (500, 60)).astype(np.uint8)
