@@ -247,7 +247,7 @@ class QualityGateError(RuntimeError):
 def quality_gate(report: DataFrame, blocking: Sequence[str]) -> None:
     """Raise when a rule of a blocking severity failed. WARNING never blocks."""
     failed = report.where((F.col("status") == "FAIL") & F.col("severity").isin(list(blocking)))
-    names = [r["validation_name"] for r in failed.select("validation_name").limit(50).collect()]
+    names = [r["validation_name"] for r in failed.select("validation_name").collect()]
     if names:
         raise QualityGateError(f"{len(names)} blocking rule(s) failed: {', '.join(sorted(names))}")
 

@@ -1,4 +1,3 @@
 -- uses: change_manifest
--- Order manifest entries after a watermark 90 days before the newest order landing.
+-- Without a watermark, every order manifest entry.
 SELECT * FROM change_manifest
-WHERE changed_at > (SELECT max(extracted_at) - INTERVAL 90 DAY FROM shop_orders)

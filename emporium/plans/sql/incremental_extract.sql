@@ -1,3 +1,2 @@
--- Order rows updated after a watermark 90 days before the newest landing.
+-- Without a watermark, every order row.
 SELECT order_id, updated_at, extracted_at FROM shop_orders
-WHERE updated_at > (SELECT max(extracted_at) - INTERVAL 90 DAY FROM shop_orders)

@@ -50,17 +50,20 @@ SHIPMENTS_SCHEMA = StructType(
     ]
 )
 
-# CSV options that keep text exactly as written: no whitespace trimming, NULL as an
-# empty field and an empty string as "".
+# CSV options that keep text exactly as written: no whitespace trimming, and NULL as an
+# empty field. Files spell an empty string as "", which is read back as empty.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "escape": '"',
 }
+#: What a quoted empty field reads as before it becomes an empty string: "" itself would count as NULL.
+EMPTY_MARK = "\0"
+CSV_READ_OPTIONS = CSV_OPTIONS | {"emptyValue": EMPTY_MARK}
+CSV_WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": '""'}
 
 
 def read_csv_files(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
@@ -71,9 +74,11 @@ def read_csv_files(spark: SparkSession, pattern: str, schema: StructType) -> Dat
     """
     with_corrupt = StructType([*schema.fields, StructField(CORRUPT, StringType())])
     reader = spark.read.schema(with_corrupt).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-    for k, v in CSV_OPTIONS.items():
+    for k, v in CSV_READ_OPTIONS.items():
         reader = reader.option(k, v)
     df = reader.csv(pattern)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    df = df.withColumns({c: F.when(F.col(c) == EMPTY_MARK, "").otherwise(F.col(c)) for c in texts})
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 

@@ -45,3 +45,10 @@ def test_ledger_skips_same_name_and_digest(spark):
     assert todo == {"b.csv": "changed", "c.csv": "new"}
     after = {r["file_name"]: r["sha256"] for r in files.advance_ledger(ledger, files.changed_files(digests, ledger)).collect()}
     assert after == known
+
+
+def test_empty_strings_and_nulls_survive_csv(spark, tmp_path):
+    rows = spark.createDataFrame([("a", ""), ("b", None), ("c", ' "x", y ')], "k string, v string")
+    rows.coalesce(1).write.options(**files.CSV_WRITE_OPTIONS).csv(str(tmp_path / "out"))
+    back = files.read_csv_files(spark, str(tmp_path / "out"), rows.schema)
+    assert {r["k"]: r["v"] for r in back.collect()} == {"a": "", "b": None, "c": ' "x", y '}
