@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.operators.dedup import latest_by_key
@@ -125,18 +125,16 @@ def write_feed(changes: DataFrame, feed_path: str) -> None:
 def apply_feed(replica: DataFrame | None, feed: DataFrame, keys: Sequence[str], run_order: Column) -> DataFrame:
     """Merge feed rows into a replica: INSERT and UPDATE set the row, DELETE removes the key.
 
-    Only each key's last feed row matters, picked by ``run_order`` (newest first)
-    with a window, so the merge is one shuffle whatever the number of runs.
+    Only the rows of each key's last run matter, picked by ``run_order`` (newest
+    first) with a window, so the merge is one shuffle whatever the number of runs.
+    A key can have several rows there (one line, two shipments).
     """
     data_cols = [c for c in feed.columns if c not in ("operation", "pipeline_run_id", "changed_at", "run_ordinal")]
-    last = latest_by_key(feed, keys, [run_order], total_order=False)
+    newest = F.rank().over(Window.partitionBy(*keys).orderBy(run_order))
+    last = feed.withColumn("__run", newest).where("__run = 1").drop("__run")
     upserts = last.where(F.col("operation") != "DELETE").select(*data_cols)
     if replica is None:
         return upserts
     touched = last.select(*keys)
     kept = replica.join(touched, key_condition(replica, touched, keys, null_safe=True), "left_anti")
     return kept.select(*data_cols).unionByName(upserts)
-
-
-def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
-    return spark.read.parquet(feed_path)

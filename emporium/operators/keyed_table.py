@@ -4,8 +4,9 @@
 
 1. find the buckets the batch touches (at most ``buckets`` values reach the driver);
 2. read only those buckets of the stored table (partition pruning);
-3. keep the newest version per key over stored and incoming rows — the incoming
-   batch wins a tie, because it landed later;
+3. keep the newest version per key over stored and incoming rows; the landing
+   columns stay with each row under internal names, so of two equal versions the
+   one landed later wins, also when an old batch is delivered again;
 4. stage the merged buckets and the change manifest under the run id;
 5. replace exactly the touched buckets (dynamic partition overwrite) and remove
    buckets that the batch emptied.
@@ -36,6 +37,7 @@ from emporium.sources.landed import read_table
 BUCKET = "_bucket"
 RUN_ID = "_silver_run_id"
 PROCESSED_AT = "_silver_processed_at"
+LANDED = "_landed_"
 _ARRIVAL = "__arrival"
 PROPERTIES = "_table.json"
 
@@ -128,12 +130,9 @@ class KeyedTable:
 
     # Writing.
 
-    def _order(self, landing: Sequence[str]) -> list[Column]:
-        return [
-            *[F.col(c).desc_nulls_last() for c in self.stored_order],
-            F.col(_ARRIVAL).desc(),
-            *[F.col(c).desc_nulls_last() for c in landing],
-        ]
+    def _order(self, columns: Sequence[str]) -> list[Column]:
+        landed = [LANDED + c for c in self.landing_order if LANDED + c in columns]
+        return [*[F.col(c).desc_nulls_last() for c in (*self.stored_order, *landed)], F.col(_ARRIVAL).desc()]
 
     def merge(
         self,
@@ -181,7 +180,7 @@ class KeyedTable:
         counted = batch.observe(read_obs, F.count(F.lit(1)).alias("rows_read")) if observe else batch
         landing = [c for c in self.landing_order if c in batch.columns]
         within = [F.col(c).desc_nulls_last() for c in (*self.stored_order, *landing)]
-        incoming = latest_by_key(counted, self.keys, within)
+        incoming = latest_by_key(counted, self.keys, within).withColumnsRenamed({c: LANDED + c for c in landing})
         if observe:
             incoming = incoming.observe(
                 cur_obs,
@@ -210,7 +209,7 @@ class KeyedTable:
                 self._append_manifest(rows, manifest_path)
                 storage.write_text(spark, marker, run_id)
             self._save_properties()
-            self._write_buckets(incoming.drop(*landing), self.path)
+            self._write_buckets(incoming, self.path)
             storage.write_text(spark, committed, "")
             storage.delete(spark, stage)
             metrics = {**_observed(read_obs), **_observed(cur_obs)} if observe else {}
@@ -224,10 +223,10 @@ class KeyedTable:
                 combined = union_evolving(stored, incoming)
             else:
                 combined = incoming
-            merged = latest_by_key(combined, self.keys, self._order(landing), total_order=False)
+            merged = latest_by_key(combined, self.keys, self._order(combined.columns), total_order=False)
             if deleted_keys is not None:
                 merged = anti_join_keys(merged, deleted_keys, self.keys, null_safe=null_safe_deletes)
-            merged = merged.drop(_ARRIVAL, *landing)
+            merged = merged.drop(_ARRIVAL)
             self._write_buckets(merged, staged_rows, dynamic=False)
             observed = observe
         marker = f"{stage}/manifest.done"

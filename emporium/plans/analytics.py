@@ -16,14 +16,14 @@ def monthly_sales_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Orders, lines and sales per customer state and purchase month.
 
     Lines join live orders, then the order's current customer (deleted customers
-    kept, orders without one kept under a NULL state). Partial aggregation runs
+    kept, orders without one left out). Partial aggregation runs
     before the shuffle, so a hot state costs one row per map partition.
     """
     m = ShopModel(spark, root)
     lines = live(m.current("order_items")).select("order_id", "price", "freight_value")
     orders = live(m.current("orders")).select("order_id", "customer_id", "order_purchase_timestamp")
     customers = m.current("customers").select("customer_id", "customer_state")
-    j = lines.join(orders, "order_id").join(customers, "customer_id", "left")
+    j = lines.join(orders, "order_id").join(customers, "customer_id")
     return j.groupBy(
         "customer_state",
         F.year("order_purchase_timestamp").alias("purchase_year"),

@@ -24,7 +24,7 @@ def money_sum(c: Column) -> Column:
 
 
 def money_avg(c: Column) -> Column:
-    return F.avg(c.cast(MONEY)).cast("double")
+    return F.try_divide(money_sum(c), F.count(c))
 
 
 # Dimensions.

@@ -14,7 +14,7 @@ from emporium.operators import storage
 from emporium.operators.change_feed import diff, diff_groups, stamp, write_feed
 from emporium.operators.keyed_table import BUCKET, KeyedTable, MergeResult
 from emporium.plans.silver import cleanse, distinct_points
-from emporium.plans.specs import TableSpec
+from emporium.plans.specs import TableSpec, column_type
 from emporium.sources.landed import read_table
 
 
@@ -38,6 +38,14 @@ def silver_table(spark: SparkSession, location: str, spec: TableSpec) -> KeyedTa
     )
 
 
+def evolved_columns(landed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The spec's columns, NULL where the batch lacks one, then every new column it brings."""
+    known = list(dict.fromkeys((*spec.columns, *spec.landing_order)))
+    missing = {c: F.lit(None).cast(column_type(c)) for c in spec.columns if c not in landed.columns}
+    new = [c for c in landed.columns if c not in known]
+    return landed.withColumns(missing).select(*known, *new)
+
+
 def load_silver(
     spark: SparkSession,
     landed: DataFrame,
@@ -49,11 +57,11 @@ def load_silver(
 ) -> MergeResult | None:
     """Cleanse one landed batch and merge it into the table ``spec.name`` under ``location``.
 
-    Tables with a manifest log every incoming key with its operation, dated by
+    Columns that the source adds reach the table, and older rows read NULL there; a
+    column that the batch lacks is NULL in its rows. Tables with a manifest log every incoming key with its operation, dated by
     the batch's newest landing time.
     """
-    needed = [*spec.columns, *[c for c in spec.landing_order if c not in spec.columns]]
-    cleaned = cleanse(landed.select(*needed), spec)
+    cleaned = cleanse(evolved_columns(landed, spec), spec)
     if not spec.versioned:
         cleaned = distinct_points(cleaned, spec)
     changed_at = batch_changed_at(landed, "extracted_at") if "extracted_at" in landed.columns else None

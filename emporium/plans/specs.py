@@ -22,8 +22,8 @@ class TableSpec:
 
     ``stored_order`` ranks versions by columns the table keeps (``updated_at``);
     ``landing_order`` ranks versions within one landing by columns it drops
-    (``extracted_at``, ``source_file``). Across landings the later one wins a tie,
-    so merging batch by batch equals ranking all rows by both lists at once.
+    (``extracted_at``, ``source_file``). Written tables keep the latter under internal
+    names, so merging batch by batch equals ranking all rows by both lists at once.
     """
 
     name: str
@@ -45,6 +45,30 @@ class TableSpec:
         return [F.col(c).desc_nulls_last() for c in (*self.stored_order, *self.landing_order)]
 
 
+# Types of the shop's columns; every other column is text.
+COLUMN_TYPES = {
+    "bigint": (
+        "available_stock", "customer_zip_code_prefix", "geolocation_zip_code_prefix", "is_deleted", "loyalty_points",
+        "order_item_id", "payment_installments", "payment_sequential", "product_description_lenght",
+        "product_name_lenght", "product_photos_qty", "reorder_level", "reserved_stock", "review_pk", "review_score",
+        "safety_stock", "seller_zip_code_prefix",
+    ),
+    "double": (
+        "freight_value", "geolocation_lat", "geolocation_lng", "payment_value", "price", "product_height_cm",
+        "product_length_cm", "product_weight_g", "product_width_cm", "shipping_cost",
+    ),
+    "timestamp_ntz": (
+        "created_at", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date",
+        "order_estimated_delivery_date", "order_purchase_timestamp", "review_answer_timestamp",
+        "review_creation_date", "shipping_limit_date", "updated_at",
+    ),
+}
+
+
+def column_type(name: str) -> str:
+    return next((t for t, names in COLUMN_TYPES.items() if name in names), "string")
+
+
 _EXTRACT = ("created_at", "updated_at", "is_deleted")
 
 CUSTOMERS = TableSpec(

@@ -58,7 +58,7 @@ def page_statistics(pages: DataFrame) -> DataFrame:
     return pages.select(
         "page_file",
         "fetched_at",
-        F.coalesce(F.size("data"), F.lit(0)).cast("long").alias("shipments"),
+        _nonneg_size("data").cast("long").alias("shipments"),
         F.col("pagination.total_records").alias("total_records"),
         F.col("pagination.offset").alias("record_offset"),
     )
