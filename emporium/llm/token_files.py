@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.ordering import with_running_sum
+from emporium.llm.ordering import settled, with_running_sum
 from emporium.llm.range_coder import CodedIds, decode_ids, encode_ids
 from emporium.llm.text_buffers import text_slices
 from emporium.llm.token_ids import piece_tokenizer
@@ -68,5 +68,6 @@ def read_token_files(spark: SparkSession, path: str, ident: str = "doc_id") -> D
 
 def token_index(tokens: DataFrame, ident: str = "doc_id") -> DataFrame:
     """Where each document's ids start among all ids: ident, start, n_tokens, ids_crc32."""
-    light = tokens.select(ident, "n_tokens", "ids_crc32")
+    # Kept before the sort, which would decode the files once for its bounds and again for the rows.
+    light = settled(tokens.select(ident, "n_tokens", "ids_crc32"))
     return with_running_sum(light, F.col("n_tokens"), [ident, "ids_crc32"]).select(ident, "start", "n_tokens", "ids_crc32")
