@@ -50,3 +50,12 @@ def test_group_diff_compares_rows_of_a_key_as_a_set(spark):
     after = spark.createDataFrame([("a", "s2"), ("a", "s1"), ("b", "s1"), ("b", "s9"), ("d", "s1")], schema)
     got = sorted((r["k"], r["ship"], r["operation"]) for r in diff_groups(before, after, ["k"]).collect())
     assert got == [("b", "s1", "UPDATE"), ("b", "s9", "UPDATE"), ("c", None, "DELETE"), ("d", "s1", "INSERT")]
+
+
+def test_a_replica_keeps_every_row_of_a_key(spark):
+    feed = spark.createDataFrame(
+        [("a", "s0", "INSERT", 1), ("a", "s1", "UPDATE", 2), ("a", "s2", "UPDATE", 2), ("b", "s1", "INSERT", 1), ("b", None, "DELETE", 2)],
+        "k string, ship string, operation string, run_ordinal long",
+    )
+    replica = apply_feed(None, feed, ["k"], F.col("run_ordinal").desc())
+    assert sorted((r["k"], r["ship"]) for r in replica.collect()) == [("a", "s1"), ("a", "s2")]

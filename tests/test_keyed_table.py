@@ -137,3 +137,29 @@ def test_bucketing_is_a_stored_table_property(spark):
     assert reopened.buckets == 8
     keys = spark.createDataFrame([("a",)], "order_id string")
     assert [r["order_id"] for r in reopened.lookup(keys).collect()] == ["a"]
+
+
+def test_an_old_batch_delivered_again_does_not_revert_rows(spark):
+    # Order lines carry no update time, so only their landing time ranks them.
+    spec, location = SPECS["order_items"], new_location(spark, "again")
+    schema = "order_id string, order_item_id long, price double, extracted_at timestamp_ntz"
+    first = spark.createDataFrame([("a", 1, 10.0, T(2018, 1, 1))], schema)
+    second = spark.createDataFrame([("a", 1, 20.0, T(2018, 1, 2))], schema)
+    for batch in (first, second, first):
+        load_silver(spark, batch, spec, location, new_run_id())
+    assert [r["price"] for r in silver_table(spark, location, spec).read().collect()] == [20.0]
+
+
+def test_load_admits_new_columns_and_reads_null_for_absent_ones(spark):
+    spec, location = SPECS["order_items"], new_location(spark, "evolving")
+    old = spark.createDataFrame(
+        [("a", 1, 2.5, T(2018, 1, 1))], "order_id string, order_item_id long, freight_value double, extracted_at timestamp_ntz"
+    )
+    new = spark.createDataFrame(
+        [("b", 1, "ribbon", T(2018, 1, 2))], "order_id string, order_item_id long, wrapping string, extracted_at timestamp_ntz"
+    )
+    load_silver(spark, old, spec, location, new_run_id())
+    load_silver(spark, new, spec, location, new_run_id())
+    rows = silver_table(spark, location, spec).read()
+    assert set(spec.columns) <= set(rows.columns)
+    assert {(r["order_id"], r["freight_value"], r["wrapping"]) for r in rows.collect()} == {("a", 2.5, None), ("b", None, "ribbon")}
