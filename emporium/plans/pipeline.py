@@ -75,7 +75,7 @@ def load_all_silver(spark: SparkSession, root: str, location: str, run_id: str,
         if after is not None:
             rows = rows.where(F.col("extracted_at") > ntz_literal(after))
         if upto is not None:
-            rows = rows.where(F.col("extracted_at") <= ntz_literal(upto))
+            rows = rows.where((F.col("extracted_at") <= ntz_literal(upto)) | F.col("extracted_at").isNull())
         load_silver(spark, rows, spec, location, f"{run_id}-{spec.name}")
     if after is None:
         for spec in FILE_TABLES:
@@ -152,9 +152,11 @@ def build_gold_full(
     """Full build: every Silver table, then all Gold tables, then the watermark; rows per table."""
     location = location or new_location(spark, "gold-full")
     run_id = new_run_id()
+    # Fixed before anything is read: what lands during the build is left to the next run.
+    upto = newest_landing(spark, root) if upto is None else upto
     load_all_silver(spark, root, location, run_id, upto=upto)
     publish_all(spark, SilverStore(spark, root, location), location, run_id, strict_inventory_status)
-    save_watermark(spark, location, newest_landing(spark, root) if upto is None else upto)
+    save_watermark(spark, location, upto)
     return _summary(spark, location)
 
 
@@ -206,17 +208,17 @@ def refresh_gold_incremental(
     build_gold_full(spark, root, location, upto=cut, strict_inventory_status=strict_inventory_status)
     watermark = read_watermark(spark, location)
     run_id = new_run_id()
-    load_all_silver(spark, root, location, run_id, after=watermark)
-    return apply_incremental(spark, root, location, watermark, run_id)
+    load_all_silver(spark, root, location, run_id, upto=newest, after=watermark)
+    changes = apply_incremental(spark, root, location, watermark, run_id)
+    save_watermark(spark, location, newest)
+    return changes
 
 
-def apply_incremental(
-    spark: SparkSession, root: str, location: str, watermark, run_id: str, save: bool = True
-) -> DataFrame:
-    """Refresh Gold from the Silver changes logged past ``watermark``; with ``save``, advance it.
+def apply_incremental(spark: SparkSession, root: str, location: str, watermark, run_id: str) -> DataFrame:
+    """Refresh Gold from the Silver changes logged past ``watermark``.
 
-    The Silver merges of the run must already be done. Returns the run's feed
-    counts per table and operation.
+    The Silver merges of the run must already be done; the caller advances the
+    watermark afterwards. Returns the run's feed counts per table and operation.
     """
     store = SilverStore(spark, root, location)
     changed_at = ntz_literal(utc_now())
@@ -253,8 +255,6 @@ def apply_incremental(
         guard_unique(rows, [key], name)
         out.append(_replace(spark, location, name, rows, keys, [key], run_id, changed_at))
 
-    if save:
-        save_watermark(spark, location, newest_landing(spark, root, after=watermark) or watermark)
     return functools.reduce(DataFrame.unionByName, out)
 
 
@@ -270,16 +270,16 @@ def run_daily(spark: SparkSession, root: str, location: str, strict_inventory_st
 
     watermark = read_watermark(spark, location)
     run_id = new_run_id()
-    load_all_silver(spark, root, location, run_id, after=watermark)
+    # Fixed before anything is read: what lands during the run is left to the next one.
+    new_mark = newest_landing(spark, root, after=watermark) or watermark
+    load_all_silver(spark, root, location, run_id, upto=new_mark, after=watermark)
     store = SilverStore(spark, root, location)
     checks.validate_silver(spark, store, f"{location}/_reports/silver")
     if watermark is None:
         publish_all(spark, store, location, run_id, strict_inventory_status)
-        new_mark = newest_landing(spark, root)
     tables = {name: read_table(spark, f"{location}/{name}").drop(BUCKET) for name in checks.gold_tables_names()}
     if watermark is not None:
-        apply_incremental(spark, root, location, watermark, run_id, save=False)
-        new_mark = newest_landing(spark, root, after=watermark) or watermark
+        apply_incremental(spark, root, location, watermark, run_id)
         tables = {name: read_table(spark, f"{location}/{name}").drop(BUCKET) for name in checks.gold_tables_names()}
     checks.validate_gold(spark, tables, f"{location}/_reports/gold")
     save_watermark(spark, location, new_mark)
