@@ -86,10 +86,17 @@ def is_held_out(ident: Column) -> Column:
     return F.crc32(ident.cast("string").cast("binary")) % 4 == 2
 
 
-def toxicity_model(spark: SparkSession, root: str, documents: DataFrame) -> toxicity.ToxicityModel:
-    """A classifier trained on the documents' labels, without the held-out quarter."""
-    labels = corpus_table(spark, root, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(documents.select("doc_id", "text").join(toxicity.sampled_labels(labels), "doc_id"), F.col("toxic") == 1)
+def toxicity_model(spark: SparkSession, root: str, documents: DataFrame, prior: float | None = None) -> toxicity.ToxicityModel:
+    """A classifier trained on documents labelled toxic and a sample of all documents, without the held-out quarter.
+
+    ``prior`` is the share of toxic documents. If not given it is taken from the labels,
+    which is right where the labelled documents were picked at random and judged fully.
+    """
+    labels = corpus_table(spark, root, "labels").where(~is_held_out(F.col("doc_id")))
+    if prior is None:
+        prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
+    examples = toxicity.training_examples(documents.where(~is_held_out(F.col("doc_id"))), labels.where("toxic = 1"))
+    return toxicity.fit_toxicity(examples, F.col("toxic"), F.col("unlabelled"), prior)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Toxicity scores from a linear classifier trained on confirmed toxic and unlabelled texts.
 
 Nobody has to confirm that a text is harmless. The risk of calling texts harmless is
-estimated on unlabelled text and corrected by the known share of toxic texts in it;
+estimated on unlabelled text and corrected by the given share of toxic texts in it;
 the corrected part is kept from falling below zero, so the model can't overfit it.
 
 Features are the beginnings of words, which also catch inflected forms. Only
@@ -85,27 +85,44 @@ def known_features(data: np.ndarray, bounds: np.ndarray, features: np.ndarray) -
     return pairs // len(features), pairs % len(features)
 
 
-def sampled_labels(labels: DataFrame, ident: str = "doc_id", most_rows: int = 40_000) -> DataFrame:
-    """About ``most_rows`` labels at most, picked by a hash of ident and marked for broadcast to the texts.
+def training_examples(
+    documents: DataFrame, confirmed: DataFrame, text: str = "text", ident: str = "doc_id", most_confirmed: int = 20_000, most_unlabelled: int = 40_000
+) -> DataFrame:
+    """(text, toxic, unlabelled): confirmed toxic documents and a sample of all documents, whether labelled or not.
 
-    This bounds what training shuffles and what the driver holds, whatever the size of
-    the corpus.
+    ``confirmed`` holds the idents of toxic documents. Each set is picked by a hash of
+    ident and has about its most rows at most, which bounds what training shuffles and
+    what the driver holds, whatever the size of the corpus. A document can be in both.
+    Documents without an ident aren't drawn.
     """
-    total = labels.count()
-    share = min(1_000_000, most_rows * 1_000_000 // max(total, 1))
-    return F.broadcast(labels.where(F.pmod(F.xxhash64(ident, F.lit("sample")), F.lit(1_000_000)) < share))
+    known = confirmed.where(F.col(ident).isNotNull()).select(ident).distinct()
+    known = F.broadcast(known.where(_sampled(ident, "confirmed", known.count(), most_confirmed)).withColumn("_toxic", F.lit(True)))
+    documents = documents.where(F.col(ident).isNotNull()).select(ident, text)
+    drawn = _sampled(ident, "unlabelled", documents.count(), most_unlabelled)
+    examples = documents.join(known, ident, "left").select(text, F.coalesce("_toxic", F.lit(False)).alias("toxic"), drawn.alias("unlabelled"))
+    return examples.where("toxic or unlabelled")
 
 
-def fit_toxicity(examples: DataFrame, toxic: Column, text: str = "text") -> ToxicityModel:
-    """Trains on ``examples``: rows with ``toxic`` true are confirmed, and all rows serve as unlabelled text.
+def _sampled(ident: str, purpose: str, total: int, most: int) -> Column:
+    return F.pmod(F.xxhash64(ident, F.lit(purpose)), F.lit(1_000_000)) < min(1_000_000, most * 1_000_000 // max(total, 1))
 
-    The share of confirmed rows is taken as the share of toxic texts. Null texts count
-    as empty. Without confirmed rows every text gets a score near zero.
+
+def fit_toxicity(examples: DataFrame, toxic: Column, unlabelled: Column | None = None, prior: float | None = None, text: str = "text") -> ToxicityModel:
+    """Trains on ``examples``: rows with ``toxic`` true are confirmed, those with ``unlabelled`` true show how texts are in general.
+
+    Without ``unlabelled`` all rows serve as such. ``prior`` is the share of toxic texts,
+    confirmed or not, among the unlabelled ones; without it every toxic one is taken to be
+    confirmed. Null texts count as empty. Without confirmed rows every text gets a score
+    near zero.
     """
-    labelled = examples.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"), F.coalesce(toxic, F.lit(False)).alias("_toxic"))
+    labelled = examples.select(
+        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"),
+        F.coalesce(toxic, F.lit(False)).alias("_toxic"),
+        F.coalesce(F.lit(True) if unlabelled is None else unlabelled, F.lit(False)).alias("_general"),
+    )
     labelled = settled(labelled)
-    sizes = labelled.agg(F.count("*"), F.count_if("_toxic")).first()
-    if not sizes[1]:
+    sizes = labelled.agg(F.count_if("_general"), F.count_if("_toxic")).first()
+    if not sizes[0] or not sizes[1]:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -4.0)
     features = _telling_features(labelled, sizes[0], sizes[1])
 
@@ -115,23 +132,31 @@ def fit_toxicity(examples: DataFrame, toxic: Column, text: str = "text") -> Toxi
                 texts, known = known_features(data, bounds, features)
                 ends = np.searchsorted(texts, np.arange(last - first + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(known.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, last - first), lists], ["toxic", "known"])
+                marks = [batch.column(i).slice(first, last - first) for i in (1, 2)]
+                yield pa.RecordBatch.from_arrays([*marks, lists], ["toxic", "general", "known"])
 
-    table = labelled.mapInArrow(reduce, "toxic boolean, known array<int>").toArrow()
-    toxic_rows = table["toxic"].to_numpy()
+    table = labelled.mapInArrow(reduce, "toxic boolean, general boolean, known array<int>").toArrow()
+    confirmed, general = (table[c].to_numpy().astype(bool) for c in ("toxic", "general"))
     lists = table["known"].to_pylist()
     rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     columns = np.fromiter((i for x in lists for i in x), np.int64, len(rows))
-    weights, bias = train_non_negative(rows, columns, toxic_rows.astype(bool), len(features))
+    if prior is None:
+        prior = (confirmed & general).sum() / general.sum()
+    prior = min(max(float(prior), 1e-6), 0.99)
+    weights, bias = train_non_negative(rows, columns, confirmed, general, prior, len(features))
     return ToxicityModel(features, weights, bias)
 
 
 def _telling_features(labelled: DataFrame, rows: int, confirmed: int) -> np.ndarray:
-    """Features clearly more frequent in confirmed toxic texts than in all, at most MOST_FEATURES."""
+    """Features clearly more frequent in confirmed toxic texts than in unlabelled ones, at most MOST_FEATURES.
+
+    Where many texts are toxic, no feature can be LEAST_LIFT times more frequent; the
+    bound is then taken from the most telling one.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            toxic, general = (batch.column(i).to_numpy(zero_copy_only=False).astype(bool) for i in (1, 2))
             for first, last, data, bounds in text_slices(batch.column(0)):
                 texts, found = word_features(data, bounds)
                 order = np.lexsort((texts, found))
@@ -140,43 +165,46 @@ def _telling_features(labelled: DataFrame, rows: int, confirmed: int) -> np.ndar
                 texts, found = texts[once], found[once]
                 kinds, place = np.unique(found, return_inverse=True)
                 hits = np.bincount(place, toxic[first:last][texts], len(kinds)).astype(np.int64)
-                counts = np.bincount(place, minlength=len(kinds)).astype(np.int64)
+                counts = np.bincount(place, general[first:last][texts], len(kinds)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(hits), pa.array(counts)], ["f", "hits", "rows"])
 
-    lift = (F.col("hits") / confirmed) / (F.col("rows") / rows)
-    kept = (
-        labelled.mapInArrow(count, "f long, hits long, rows long")
-        .groupBy("f")
-        .agg(F.sum("hits").alias("hits"), F.sum("rows").alias("rows"))
-        .where((F.col("hits") >= LEAST_TOXIC) & (lift >= min(LEAST_LIFT, 0.7 * rows / confirmed)))
-        .orderBy(F.desc(F.col("hits") * F.log(lift)), "f")
-        .limit(MOST_FEATURES)
-        .select("f")
-        .collect()
-    )
+    counted = labelled.mapInArrow(count, "f long, hits long, rows long").groupBy("f").agg(F.sum("hits").alias("hits"), F.sum("rows").alias("rows"))
+    lift = (F.col("hits") / confirmed) / (F.greatest("rows", F.lit(1)) / rows)
+    counted = settled(counted.where(F.col("hits") >= LEAST_TOXIC).withColumn("lift", lift))
+    ranked = counted.orderBy(F.desc(F.col("hits") * F.log("lift")), "f")
+    best = ranked.first()
+    kept = ranked.where(F.col("lift") >= min(LEAST_LIFT, 0.7 * best["lift"])).limit(MOST_FEATURES).select("f").collect() if best else []
     return np.sort(np.array([r["f"] for r in kept], np.int64).view(np.uint64))
 
 
 def train_non_negative(
-    rows: np.ndarray, columns: np.ndarray, confirmed: np.ndarray, features: int, steps: int = 1500, rate: float = 0.05, decay: float = 1e-4
+    rows: np.ndarray,
+    columns: np.ndarray,
+    confirmed: np.ndarray,
+    general: np.ndarray,
+    prior: float,
+    features: int,
+    steps: int = 1500,
+    rate: float = 0.05,
+    decay: float = 1e-4,
 ) -> tuple[np.ndarray, float]:
     """Full-batch descent on the non-negative positive-unlabelled risk with logistic loss.
 
-    The risk is prior * E_toxic[loss(toxic)] + max(0, E_all[loss(harmless)] - prior *
+    The risk is prior * E_toxic[loss(toxic)] + max(0, E_general[loss(harmless)] - prior *
     E_toxic[loss(harmless)]). Where the second part is below zero, the step goes
     against it instead, as the risk estimator's authors propose.
     """
-    n, sure = len(confirmed), max(int(confirmed.sum()), 1)
-    prior = sure / n
+    n = len(confirmed)
+    sure, usual = confirmed * (prior / max(int(confirmed.sum()), 1)), general / max(int(general.sum()), 1)
     theta, first, second = np.zeros(features + 1), np.zeros(features + 1), np.zeros(features + 1)
-    theta[-1] = np.log(prior / (1 - prior)) if prior < 1 else 4.0
+    theta[-1] = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
         margin = theta[-1] + np.bincount(rows, theta[columns], n)
         chance = 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
         harmless_loss = np.logaddexp(0, margin)
-        negative_risk = harmless_loss.mean() - prior * harmless_loss[confirmed].mean()
-        toward_toxic = np.where(confirmed, prior / sure * (chance - 1), 0)
-        toward_harmless = chance / n - np.where(confirmed, prior / sure * chance, 0)
+        negative_risk = ((usual - sure) * harmless_loss).sum()
+        toward_toxic = sure * (chance - 1)
+        toward_harmless = (usual - sure) * chance
         pull = toward_toxic + toward_harmless if negative_risk >= 0 else -toward_harmless
         gradient = np.append(np.bincount(columns, pull[rows], features), pull.sum()) + decay * np.append(theta[:-1], 0)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2

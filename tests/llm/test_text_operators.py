@@ -7,7 +7,7 @@ from emporium.llm.decontamination import find_benchmark_passages
 from emporium.llm.html_text import extract_main_text, main_text
 from emporium.llm.license_scan import scan_licenses
 from emporium.llm.neighbours import nearest_neighbours
-from emporium.llm.toxicity import fit_toxicity, score_toxicity
+from emporium.llm.toxicity import fit_toxicity, score_toxicity, training_examples
 
 
 def test_main_text_leaves_furniture_out():
@@ -70,3 +70,16 @@ def test_toxicity_on_held_out_texts(spark, documents):
     rows = score_toxicity(frame, model).where("doc_id >= 2000").collect()
     right = sum((r["score"] >= 0.3) == (r["bad"] and bool(r["text"])) for r in rows)
     assert right >= 0.97 * len(rows) and all(0 <= r["score"] <= 1 for r in rows)
+
+
+def test_toxic_texts_that_nobody_confirmed(spark, documents):
+    # Made-up words stand for insults; a fifth of the texts holds one, and an eighth of those is confirmed.
+    rng = random.Random(9)
+    text = lambda bad: " ".join(rng.choice(["grumbo", "zonkig"]) if bad and i == 5 else f"w{rng.randrange(400)}x" for i in range(60))
+    frame = documents([text(i % 5 == 0) for i in range(2000)]).withColumn("bad", F.col("doc_id") % 15 == 0)
+    examples = training_examples(frame, frame.where("doc_id % 120 = 0"))
+    assert examples.where("unlabelled").count() == 2000 and examples.where("toxic").count() == 50
+    rows = score_toxicity(frame, fit_toxicity(examples, F.col("toxic"), F.col("unlabelled"), prior=0.2)).collect()
+    assert sum((r["score"] >= 0.3) == r["bad"] for r in rows) >= 0.97 * len(rows)
+    few = training_examples(frame, frame.where("bad"), most_confirmed=100, most_unlabelled=500)
+    assert 60 < few.where("toxic").count() < 140 and 400 < few.where("unlabelled").count() < 600
