@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from emporium.llm.ordering import settled, small
 
-#: The masks: each compares neighbouring words at these three offsets and ignores the words between the pairs.
-SEEDS = ((0, 3, 6), (0, 4, 7))
-#: Items need as many words as the shorter mask spans.
-SEED_SPAN = 8
+#: A mask compares two pairs of neighbouring words, the second so many words after the first. With a fifth of
+#: an item's words replaced, whichever they are, one of the masks still finds four words in place.
+SEEDS = (2, 3)
+#: Items of these lengths are too short for that and are found by so many words in a row.
+RUNS = {1: 1, 2: 2, 3: 3, 5: 3}
 #: Share of an item's words that must be equal at their places.
 SIMILARITY = 0.8
 
@@ -32,12 +33,13 @@ def ahead(hashes: Column, others: Column, steps: int) -> Column:
     return F.zip_with(hashes, F.slice(others, steps + 1, F.size(others)), lambda a, b: a.bitwiseXOR(F.shiftleft(b, steps)))
 
 
-def placed_seeds(rows: DataFrame, ident: str, tokens: Column) -> DataFrame:
-    """(ident, _at, _hash) for every seed position; ``_at`` is the place of its first word."""
+def placed_seeds(rows: DataFrame, ident: str, tokens: Column, steps: tuple[int, ...] = SEEDS, runs: tuple[int, ...] = ()) -> DataFrame:
+    """(ident, _at, _hash) for every place of the masks and of ``runs`` words in a row; ``_at`` is the place of the first word."""
     hashed = rows.select(ident, F.transform(tokens, lambda w: F.xxhash64(w)).alias("_words"))
     places = F.greatest(F.size("_words"), F.lit(1)).alias("_places")  # counted here, so the rows below carry no lists
-    pairs = hashed.select(ident, places, ahead(F.col("_words"), F.col("_words"), 1).alias("_pairs"))
-    seeds = [ahead(ahead(F.col("_pairs"), F.col("_pairs"), second), F.col("_pairs"), third) for _, second, third in SEEDS]
+    pairs = hashed.select(ident, places, "_words", ahead(F.col("_words"), F.col("_words"), 1).alias("_pairs"))
+    in_a_row = {1: F.col("_words"), 2: F.col("_pairs"), 3: ahead(F.col("_pairs"), F.col("_words"), 2)}
+    seeds = [ahead(F.col("_pairs"), F.col("_pairs"), step) for step in steps] + [in_a_row[run] for run in runs]
     placed = pairs.select(ident, "_places", F.posexplode(F.concat(*seeds)).alias("_index", "_hash"))
     return placed.where("_hash is not null").select(ident, F.pmod("_index", "_places").alias("_at"), "_hash")
 
@@ -55,13 +57,19 @@ def find_benchmark_passages(
 
     Returns ident, item_ident, start_word (the place of the item's first word in the
     document, from 0; negative where the document begins inside the item), n_words (the
-    item's), n_equal and similarity. Null and empty texts match nothing, nor do items
-    shorter than a seed. Repeated items are reported for each of their ids.
+    item's), n_equal and similarity. Null and empty texts match nothing; items of fewer
+    than five words match only as exact copies. Repeated items are reported for each of
+    their ids. Below a ``similarity`` of 0.8 some places can be missed.
     """
     items = settled(benchmark.select(F.col(item_ident).alias("_item"), words(F.col(item_text)).alias("_wanted")))
-    seeds = small(settled(placed_seeds(items, "_item", F.col("_wanted")).select("_item", F.col("_at").alias("_item_at"), "_hash")))
+    short = {r[0] for r in items.select(F.size("_wanted").alias("n")).where(F.col("n").isin(*RUNS)).distinct().collect()}
+    seeds = placed_seeds(items, "_item", F.col("_wanted"))
+    for length in short:
+        seeds = seeds.union(placed_seeds(items.where(F.size("_wanted") == length), "_item", F.col("_wanted"), (), (RUNS[length],)))
+    seeds = small(settled(seeds.select("_item", F.col("_at").alias("_item_at"), "_hash")))
     tokens = documents.select(F.col(ident).alias("_id"), words(F.col(text)).alias("_words"))
-    hits = placed_seeds(tokens, "_id", F.col("_words")).join(seeds, "_hash")
+    runs = tuple(sorted({RUNS[length] for length in short}))
+    hits = placed_seeds(tokens, "_id", F.col("_words"), SEEDS, runs).join(seeds, "_hash")
     hits = hits.select("_id", "_item", (F.col("_at") - F.col("_item_at")).alias("_shift")).distinct()
     hits = small(settled(hits))
     held = documents.select(F.col(ident).alias("_id"), F.col(text).alias("_text")).join(hits, "_id").join(small(items), "_item")

@@ -1,9 +1,10 @@
 import random
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from emporium.llm.decontamination import find_benchmark_passages
+from emporium.llm.decontamination import RUNS, SEEDS, find_benchmark_passages
 from emporium.llm.html_text import extract_main_text, main_text
 from emporium.llm.license_scan import scan_licenses
 from emporium.llm.neighbours import nearest_neighbours
@@ -43,6 +44,21 @@ def test_benchmark_items_with_replaced_words(spark, documents):
     assert {(r["doc_id"], r["item_id"], r["start_word"], r["n_equal"]) for r in rows} == {(6, 0, 2, 20), (9, 1, 0, 18)}
 
 
+def test_a_seed_survives_every_fifth_replaced_word():
+    for length in range(1, 25):
+        masks = [(0, 1, step, step + 1) for step in SEEDS] + [tuple(range(RUNS[n])) for n in RUNS if n == length]
+        places = [{at + i for i in mask} for mask in masks for at in range(length - mask[-1])]
+        assert all(any(place.isdisjoint(replaced) for place in places) for replaced in combinations(range(length), length // 5))
+
+
+def test_items_with_every_fifth_word_replaced_and_short_items(spark, documents):
+    items = [[f"w{n}x{i}" for i in range(n)] for n in (1, 2, 3, 4, 5, 6, 10, 40)]
+    texts = ["before " + " ".join("other" if i % 5 == 2 and len(t) >= 5 * (i // 5 + 1) else w for i, w in enumerate(t)) + " after" for t in items]
+    benchmark = spark.createDataFrame([(3 * i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    rows = find_benchmark_passages(documents(texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["start_word"]) for r in rows) == [(3 * i, 3 * i, 1) for i in range(len(items))]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 16)).round(3)
