@@ -22,12 +22,20 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 24
 
-#: Public license notices by their usual short names.
-NOTICES = {
+#: Public license notices by their usual short names; a license can have several wordings. Licenses of one family
+#: differ in few words, so their wordings are cut to a part in which those words weigh more than a fifth.
+NOTICES: dict[str, str | tuple[str, ...]] = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
     "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "MIT": "Released under the MIT License.",
+    "MIT": (
+        "Released under the MIT License.",
+        "Licensed under the MIT License",
+        "Distributed under the MIT License",
+        "Available under the MIT License",
+        "the terms of the MIT License",
+        "SPDX-License-Identifier: MIT",
+    ),
     "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the \"Software\"), to deal in the Software without restriction",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
@@ -36,6 +44,26 @@ NOTICES = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
     "conditions are met",
     "All rights reserved": "All rights reserved.",
+    "Apache-2.0 identifier": "SPDX-License-Identifier: Apache-2.0",
+    "GPL-3.0 header": (
+        "terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "SPDX-License-Identifier: GPL-3.0",
+    ),
+    "GPL-2.0": (
+        "terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+        "terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+        "SPDX-License-Identifier: GPL-2.0",
+    ),
+    "LGPL-3.0": "terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "LGPL-2.1": "terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    "AGPL-3.0": "terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "ISC": "distribute this software for any purpose with or without fee is hereby granted",
+    "CC0-1.0": ("waived all copyright and related or neighboring rights to", "CC0 1.0 Universal"),
+    "CC-BY-SA-4.0": (
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-SA 4.0.",
+    ),
 }
 
 _LOWER = np.zeros(256, np.uint8)
@@ -71,10 +99,10 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
-def prepared(notices: dict[str, str]) -> dict[tuple[int, int], list[Notice]]:
+def prepared(notices: dict[str, str | tuple[str, ...]]) -> dict[tuple[int, int], list[Notice]]:
     """Notices by shingle width and window length; one of fewer than five words is a single shingle."""
     groups: dict[tuple[int, int], list[Notice]] = {}
-    for name, text in notices.items():
+    for name, text in [(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]:
         data = np.frombuffer(text.encode(), np.uint8)
         words = word_spans(data, np.array([0, len(data)]))[3]
         if len(words):
@@ -106,7 +134,7 @@ def retrieved(shingles: np.ndarray, window: int, notices: list[Notice]) -> Itera
         yield n, np.unique(np.concatenate(found))
 
 
-def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None, containment: float = CONTAINMENT, text: str = "text", ident: str = "doc_id") -> DataFrame:
+def scan_licenses(documents: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None, containment: float = CONTAINMENT, text: str = "text", ident: str = "doc_id") -> DataFrame:
     """Every license notice that a document holds.
 
     Returns ident, license, containment (the share of the notice's shingles found),

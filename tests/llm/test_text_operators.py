@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.decontamination import RUNS, SEEDS, find_benchmark_passages
 from emporium.llm.html_text import extract_main_text, main_text
-from emporium.llm.license_scan import scan_licenses
+from emporium.llm.license_scan import CONTAINMENT, NOTICES, find_notices, prepared, scan_licenses
 from emporium.llm.neighbours import nearest_neighbours
 from emporium.llm.toxicity import fit_toxicity, score_toxicity, training_examples
 
@@ -33,6 +33,26 @@ def test_licenses_are_found_in_place(spark, documents):
     assert {(r["doc_id"], r["license"], r["start"]) for r in rows} == {(6, "Apache-2.0", 16), (12, "All rights reserved", 0)}
 
 
+def test_usual_license_wordings():
+    gpl = "This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2}General Public License as published by the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
+    wordings = {
+        gpl.format("program", ":", "", ",", "3"): "GPL-3.0 header",
+        gpl.format("program", ";", "", ";", "2"): "GPL-2.0",
+        gpl.format("library", ";", "Lesser ", ";", "2.1"): "LGPL-2.1",
+        gpl.format("library", ":", "Lesser ", ",", "3"): "LGPL-3.0",
+        gpl.format("program", ":", "Affero ", ",", "3"): "AGPL-3.0",
+        "The project is licensed under the MIT license, see LICENSE.": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided": "ISC",
+        "The author has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+    }
+    for text, license in wordings.items():
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert {found[1] for found in find_notices(data, np.array([0, len(data)]), prepared(NOTICES), CONTAINMENT)} == {license}, text
+
+
 def test_benchmark_items_with_replaced_words(spark, documents):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
