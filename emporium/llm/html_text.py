@@ -55,6 +55,7 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z](?:[^>]*+>|[^<>]*+\Z)""", re.S
 )
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_HREF = re.compile(r"(?:^|\s)href\s*=", re.I)
 _WORD = re.compile(r"\w+")
 
 
@@ -130,7 +131,7 @@ def page_blocks(html: str) -> Iterator[Block]:
             at = end.end() if end else len(html)
             continue
         if name == "a":
-            links = 0 if tag[1] else 1
+            links = 0 if tag[1] or not _HREF.search(tag[3]) else len(stack) + 1
         if name == "br":
             block.runs.append(" ")
         elif name in ("td", "th"):
@@ -144,9 +145,11 @@ def page_blocks(html: str) -> Iterator[Block]:
             if depth is not None:
                 _, part, article, furniture = stack[depth]
                 del stack[depth:]
+                links = links if links <= len(stack) + 1 else 0  # a link ends with the element it is in
         else:
             while stack and stack[-1][0] in ("p", "li", "dt", "dd") and (name == stack[-1][0] or stack[-1][0] == "p"):
                 _, part, article, furniture = stack.pop()
+                links = links if links <= len(stack) + 1 else 0
             stack.append((name, part, article, furniture))
             if name in ("article", "main") and furniture != "element":
                 parts, article, furniture = parts + 1, True, ""

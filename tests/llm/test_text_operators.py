@@ -21,6 +21,13 @@ def test_main_text_leaves_furniture_out():
     assert [main_text(p) for p in (None, "", "<p>only", "a < b")] == ["", "", "only", "a < b"]
 
 
+def test_links_end_with_their_element():
+    text = "This is the first part of the story and it is long enough to be read as running text by all."
+    for anchor in ('<a name="top">', '<a href="/x">'):
+        assert main_text(f"<body><p>{anchor}Top</p><p>{text}</p><p>{text}</p>").count(text) == 2
+    assert text not in main_text(f'<body><p>{text[:80]}</p><a href="/x"><div>{text}</div></a>')
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, "<p>x y"), (2, None, "<p>x y")], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in extract_main_text(pages).collect()) == [0, 3, 3]
