@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, html_text, license_scan, neighbours, packing, sharding, simhash_dedup, suffix_dedup, token_files, toxicity
+from emporium.llm import decontamination, html_text, license_scan, neighbours, packing, piece_ids, sharding, simhash_dedup, suffix_dedup, token_files, toxicity, vector_codes
 from emporium.session import new_location
 from emporium.sources.landed import read_landed
 
@@ -60,6 +60,24 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_files.token_index(token_files.read_token_files(spark, path))
 
 
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's sentencepiece ids and decoded text, as counts and checksums."""
+    encoded = piece_ids.encode_pieces(corpus_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def vector_part_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code of eight codebook entries, with its error and that of all vectors with its label."""
+    vectors = corpus_table(spark, root, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors, parts=8, entries=16, rounds=6)
+    coded = vector_codes.encode_vectors(vectors, codebooks, keep=["label"])
+    return vector_codes.with_group_error(coded, "label", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    )
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without the 200-byte passages that occur again anywhere."""
     cut = suffix_dedup.remove_repeats(corpus_table(spark, root, "documents"), length=200)
