@@ -3,10 +3,14 @@
 Each builder takes current-state tables and returns the Gold rows; reading,
 guarding and writing live in ``emporium.plans.publish``. Full and incremental
 builds call the same builders, the incremental one on the affected keys only.
+Builders with a ``by`` parameter also take several states of the tables at once, told
+apart by those columns (never NULL), and give the Gold rows of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,21 +69,21 @@ DIM_INVENTORY_COLUMNS = (
 )
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
+def dim_customer(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every current customer; a deleted one stays, flagged by ``is_deleted``."""
-    return customers.select(*DIM_CUSTOMER_COLUMNS)
+    return customers.select(*by, *DIM_CUSTOMER_COLUMNS)
 
 
-def dim_product(products: DataFrame) -> DataFrame:
-    return live(products).select(*DIM_PRODUCT_COLUMNS)
+def dim_product(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return live(products).select(*by, *DIM_PRODUCT_COLUMNS)
 
 
-def dim_seller(sellers: DataFrame) -> DataFrame:
-    return live(sellers).select(*DIM_SELLER_COLUMNS)
+def dim_seller(sellers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return live(sellers).select(*by, *DIM_SELLER_COLUMNS)
 
 
-def dim_inventory(inventory: DataFrame) -> DataFrame:
-    return inventory.select(*DIM_INVENTORY_COLUMNS)
+def dim_inventory(inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return inventory.select(*by, *DIM_INVENTORY_COLUMNS)
 
 
 # Sales fact.
@@ -117,14 +121,16 @@ FACT_SALES_COLUMNS = (
 )
 
 
-def latest_review_per_order(reviews: DataFrame) -> DataFrame:
+def latest_review_per_order(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The newest live review of each order: greatest answer time, NULL last, then review_id."""
-    cols = ["order_id", "review_id", "review_score", "review_creation_date", "review_answer_timestamp"]
+    cols = [*by, "order_id", "review_id", "review_score", "review_creation_date", "review_answer_timestamp"]
     order = [F.col("review_answer_timestamp").desc_nulls_last(), F.col("review_id").desc_nulls_last()]
-    return latest_by_key(live(reviews).select(*cols), ["order_id"], order, total_order=True)
+    return latest_by_key(live(reviews).select(*cols), [*by, "order_id"], order, total_order=True)
 
 
-def fact_sales(orders: DataFrame, items: DataFrame, shipment: DataFrame, reviews: DataFrame) -> DataFrame:
+def fact_sales(
+    orders: DataFrame, items: DataFrame, shipment: DataFrame, reviews: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per live order line with its live order, shipments and latest review.
 
     Lines without a live order drop (inner join). Shipments join left on the line
@@ -132,6 +138,7 @@ def fact_sales(orders: DataFrame, items: DataFrame, shipment: DataFrame, reviews
     chosen before the join so the join cannot multiply lines.
     """
     o = live(orders).select(
+        *by,
         "order_id",
         "customer_id",
         "order_status",
@@ -141,9 +148,10 @@ def fact_sales(orders: DataFrame, items: DataFrame, shipment: DataFrame, reviews
         "order_estimated_delivery_date",
     )
     i = live(items).select(
-        "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
+        *by, "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
     )
     s = shipment.select(
+        *by,
         "order_id",
         "order_item_id",
         "carrier_name",
@@ -152,8 +160,9 @@ def fact_sales(orders: DataFrame, items: DataFrame, shipment: DataFrame, reviews
         parse_datetime(F.col("shipped_timestamp")).alias("shipped_timestamp"),
         parse_datetime(F.col("delivered_timestamp")).alias("delivered_timestamp"),
     )
-    r = latest_review_per_order(reviews).drop("review_id")
-    lines = i.join(o, "order_id").join(s, ["order_id", "order_item_id"], "left").join(r, "order_id", "left")
+    r = latest_review_per_order(reviews, by).drop("review_id")
+    order = [*by, "order_id"]
+    lines = i.join(o, order).join(s, [*order, "order_item_id"], "left").join(r, order, "left")
     delivered = F.col("order_delivered_customer_date")
     delay = M.day_diff(delivered, F.col("order_estimated_delivery_date"))
     return lines.withColumns(
@@ -167,20 +176,20 @@ def fact_sales(orders: DataFrame, items: DataFrame, shipment: DataFrame, reviews
             "late_delivery_flag": M.late_delivery_flag(delivered, delay),
             "review_category": M.review_category(F.col("review_score")),
         }
-    ).select(*FACT_SALES_COLUMNS)
+    ).select(*by, *FACT_SALES_COLUMNS)
 
 
 # Payment fact.
 
 
-def payments_per_order(payments: DataFrame) -> DataFrame:
+def payments_per_order(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Live payments combined per order: sorted distinct types, summed installments and value.
 
     ``collect_set`` holds at most the handful of distinct payment types per order,
     so the aggregation buffer is bounded whatever the number of payments.
     """
     p = live(payments)
-    return p.groupBy("order_id").agg(
+    return p.groupBy(*by, "order_id").agg(
         F.array_join(F.array_sort(F.collect_set("payment_type")), ", ").alias("payment_type"),
         F.sum("payment_installments").alias("payment_installments"),
         money_sum(F.col("payment_value")).alias("payment_value"),
@@ -202,32 +211,33 @@ FACT_PAYMENTS_COLUMNS = (
 )
 
 
-def fact_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def fact_payments(orders: DataFrame, payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per live order that has a live payment."""
-    o = live(orders).select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
-    joined = payments_per_order(payments).join(o, "order_id")
+    o = live(orders).select(*by, "order_id", "customer_id", "order_status", "order_purchase_timestamp")
+    joined = payments_per_order(payments, by).join(o, [*by, "order_id"])
     return joined.withColumns(
         {
             "purchase_date": F.to_date("order_purchase_timestamp"),
             "purchase_year": F.year("order_purchase_timestamp"),
             "purchase_month": F.month("order_purchase_timestamp"),
         }
-    ).select(*FACT_PAYMENTS_COLUMNS)
+    ).select(*by, *FACT_PAYMENTS_COLUMNS)
 
 
 # Shipment facts.
 
 
-def latest_tracking_event(events: DataFrame) -> DataFrame:
+def latest_tracking_event(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Newest event per tracking number: greatest time, NULL last, then greatest event id."""
     order = [F.col("event_timestamp").desc_nulls_last(), F.col("event_id").desc_nulls_last()]
     latest = latest_by_key(
-        events.select("tracking_number", "event_id", "location", "event_timestamp"),
-        ["tracking_number"],
+        events.select(*by, "tracking_number", "event_id", "location", "event_timestamp"),
+        [*by, "tracking_number"],
         order,
         total_order=True,
     )
     return latest.select(
+        *by,
         "tracking_number",
         "event_id",
         F.col("location").alias("current_location"),
@@ -251,12 +261,14 @@ FACT_SHIPMENT_DELIVERY_COLUMNS = (
 )
 
 
-def fact_shipment_delivery(status: DataFrame, events: DataFrame, as_of: Column) -> DataFrame:
+def fact_shipment_delivery(status: DataFrame, events: DataFrame, as_of: Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per tracked shipment: latest status, latest event and delay flags at ``as_of``."""
-    latest = latest_tracking_event(events).drop("event_id")
-    joined = status.join(latest, status["tracking_number"].eqNullSafe(latest["tracking_number"]), "left").drop(
-        latest["tracking_number"]
-    )
+    latest = latest_tracking_event(events, by).drop("event_id")
+    latest = latest.withColumnsRenamed({c: f"_{c}" for c in (*by, "tracking_number")})
+    same = status["tracking_number"].eqNullSafe(latest["_tracking_number"])
+    for c in by:
+        same = same & (status[c] == latest[f"_{c}"])
+    joined = status.join(latest, same, "left")
     return joined.withColumns(
         {
             "is_delivered": M.is_delivered(F.col("status")),
@@ -264,7 +276,7 @@ def fact_shipment_delivery(status: DataFrame, events: DataFrame, as_of: Column)
             "is_delayed": M.is_delayed(F.col("status"), F.col("estimated_delivery"), as_of),
             "delivery_delay_days": M.day_diff(F.col("last_event_timestamp"), F.col("estimated_delivery")),
         }
-    ).select(*FACT_SHIPMENT_DELIVERY_COLUMNS)
+    ).select(*by, *FACT_SHIPMENT_DELIVERY_COLUMNS)
 
 
 FACT_TRACKING_EVENT_COLUMNS = (
@@ -278,8 +290,8 @@ FACT_TRACKING_EVENT_COLUMNS = (
 )
 
 
-def fact_tracking_event(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_date", F.to_date("event_timestamp")).select(*FACT_TRACKING_EVENT_COLUMNS)
+def fact_tracking_event(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return events.withColumn("event_date", F.to_date("event_timestamp")).select(*by, *FACT_TRACKING_EVENT_COLUMNS)
 
 
 # Marts.
@@ -298,13 +310,13 @@ FACT_SALES_DAILY_COLUMNS = (
 )
 
 
-def fact_sales_daily(sales: DataFrame) -> DataFrame:
+def fact_sales_daily(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per purchase date: distinct orders, lines, money totals and per-line averages.
 
     Every order status counts, and averages are per line, not per order.
     """
     return (
-        sales.groupBy("purchase_date", "purchase_year", "purchase_month")
+        sales.groupBy(*by, "purchase_date", "purchase_year", "purchase_month")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.count(F.lit(1)).alias("total_items_sold"),
@@ -314,7 +326,7 @@ def fact_sales_daily(sales: DataFrame) -> DataFrame:
             F.avg("delivery_days").alias("average_delivery_days"),
             F.count_if(F.col("late_delivery_flag") == "Yes").alias("late_deliveries"),
         )
-        .select(*FACT_SALES_DAILY_COLUMNS)
+        .select(*by, *FACT_SALES_DAILY_COLUMNS)
     )
 
 
@@ -332,10 +344,10 @@ INVENTORY_SUMMARY_COLUMNS = (
 )
 
 
-def inventory_summary(inventory: DataFrame) -> DataFrame:
+def inventory_summary(inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stock totals per (warehouse_id, product_id); NULL is a group value like any other."""
     return (
-        inventory.groupBy("warehouse_id", "product_id")
+        inventory.groupBy(*by, "warehouse_id", "product_id")
         .agg(
             F.min("warehouse_city").alias("warehouse_city"),
             F.min("warehouse_state").alias("warehouse_state"),
@@ -346,7 +358,7 @@ def inventory_summary(inventory: DataFrame) -> DataFrame:
             F.min("inventory_status").alias("inventory_status"),
             F.max("last_updated").alias("last_updated"),
         )
-        .select(*INVENTORY_SUMMARY_COLUMNS)
+        .select(*by, *INVENTORY_SUMMARY_COLUMNS)
     )
 
 
@@ -370,10 +382,10 @@ SHIPMENT_DELIVERY_DAILY_COLUMNS = (
 )
 
 
-def shipment_delivery_daily(delivery: DataFrame, as_of: Column) -> DataFrame:
+def shipment_delivery_daily(delivery: DataFrame, as_of: Column, by: Sequence[str] = ()) -> DataFrame:
     """Snapshot of all shipments per carrier, dated on the run date ``as_of``."""
     return (
-        delivery.groupBy("carrier")
+        delivery.groupBy(*by, "carrier")
         .agg(
             F.count_distinct("tracking_number").alias("total_shipments"),
             F.sum("is_delivered").cast("long").alias("delivered_shipments"),
@@ -382,5 +394,5 @@ def shipment_delivery_daily(delivery: DataFrame, as_of: Column) -> DataFrame:
             F.avg("delivery_delay_days").alias("avg_delivery_delay_days"),
         )
         .withColumn("snapshot_date", F.to_date(as_of))
-        .select(*SHIPMENT_DELIVERY_DAILY_COLUMNS)
+        .select(*by, *SHIPMENT_DELIVERY_DAILY_COLUMNS)
     )

@@ -53,18 +53,19 @@ class SilverStore(ShopModel):
         return read_table(self.spark, f"{self.location}/shipment_tracking_events").select(*silver.TRACKING_EVENT_COLUMNS)
 
 
-def load_api_tables(spark: SparkSession, pages: DataFrame, location: str, run_id: str) -> None:
+def load_api_tables(spark: SparkSession, pages: DataFrame, location: str, run_id: str, manifest: bool = True) -> None:
     """Merge landed carrier pages into the vendor-status and tracking-event tables."""
+    log = f"{location}/_manifest" if manifest else None
     changed_at = pages.agg(F.max("fetched_at")).first()[0]
     at = ntz_literal(changed_at) if changed_at is not None else None
     landing = ("fetched_at", "page_file")
     KeyedTable(spark, f"{location}/shipment_vendor_status", ["tracking_number"], ["last_updated"], landing).merge(
         silver.vendor_status_entries(pages), run_id=run_id, processed_at=utc_now(),
-        manifest_path=f"{location}/_manifest", table_name="shipment_vendor_status", changed_at=at,
+        manifest_path=log, table_name="shipment_vendor_status", changed_at=at,
     )
     KeyedTable(spark, f"{location}/shipment_tracking_events", ["event_id"], [], landing).merge(
         silver.tracking_event_entries(pages), run_id=run_id, processed_at=utc_now(),
-        manifest_path=f"{location}/_manifest", table_name="shipment_tracking_events", changed_at=at,
+        manifest_path=log, table_name="shipment_tracking_events", changed_at=at,
     )
 
 

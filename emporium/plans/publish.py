@@ -54,6 +54,7 @@ def load_silver(
     run_id: str,
     processed_at: _dt.datetime | None = None,
     observe: bool = False,
+    manifest: bool = True,
 ) -> MergeResult | None:
     """Cleanse one landed batch and merge it into the table ``spec.name`` under ``location``.
 
@@ -69,7 +70,7 @@ def load_silver(
         cleaned,
         run_id=run_id,
         processed_at=processed_at or utc_now(),
-        manifest_path=f"{location}/_manifest" if spec.manifest else None,
+        manifest_path=f"{location}/_manifest" if spec.manifest and manifest else None,
         table_name=spec.name,
         changed_at=changed_at,
         observe=observe,
