@@ -77,11 +77,14 @@ def duplicated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).count().agg(F.count_if(F.col("count") > 1).alias("violations"))
 
 
-def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None) -> DataFrame:
+def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Child rows whose key has no parent; a NULL foreign key is an orphan."""
     pk = pk or fk
-    p = parent.select(F.col(pk).alias("__pk")).where(F.col("__pk").isNotNull())
-    return child.join(p, child[fk] == p["__pk"], "left_anti")
+    p = parent.select(F.col(pk).alias("__pk"), *[F.col(c).alias(f"__{c}") for c in by]).where(F.col("__pk").isNotNull())
+    same = F.col(fk) == F.col("__pk")
+    for c in by:
+        same = same & (F.col(c) == F.col(f"__{c}"))
+    return child.join(p, same, "left_anti")
 
 
 # Rules.
@@ -140,18 +143,21 @@ def not_empty(table: str, severity: str = CRITICAL) -> Rule:
 
 # Evaluation.
 
-def _named_values(one_row: DataFrame, names: Sequence[str]) -> DataFrame:
+def _named_values(one_row: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Turn a one-row aggregate with columns c0..cn into (validation_name, actual) rows."""
     pairs = [
         F.struct(F.lit(n).alias("validation_name"), F.col(f"c{i}").cast("string").alias("actual"))
         for i, n in enumerate(names)
     ]
-    return one_row.select(F.explode(F.array(*pairs)).alias("r")).select("r.*")
+    return one_row.select(*by, F.explode(F.array(*pairs)).alias("r")).select(*by, "r.*")
 
 
-def evaluate_table(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def evaluate_table(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Results of every rule over one table, as (validation_name, actual) rows.
 
+    With ``by``, the table holds several states told apart by those columns, and each
+    gets results of its own; a state without rows gets none.
+
     With one uniqueness rule, everything comes from a single grouping on that key:
     per key, the row count and each row rule's violations; then one tiny global
     aggregate. A current-state table is already partitioned by its key, so the
@@ -164,33 +170,36 @@ def evaluate_table(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     parts: list[DataFrame] = []
     if uniques:
         first, rest = uniques[0], uniques[1:]
-        per_key = df.groupBy(*first.keys).agg(
+        per_key = df.groupBy(*by, *first.keys).agg(
             F.count(F.lit(1)).alias("__n"), *[F.count_if(r.violation).alias(f"v{i}") for i, r in enumerate(row_rules)]
         )
-        one = per_key.agg(
+        one = per_key.groupBy(*by).agg(
             *[F.sum(f"v{i}").alias(f"c{i}") for i in range(len(row_rules))],
             *[F.coalesce(F.sum("__n"), F.lit(0)).alias(f"c{len(row_rules) + j}") for j in range(len(empties))],
             F.count_if(F.col("__n") > 1).alias(f"c{len(names)}"),
         )
-        parts.append(_named_values(one.na.fill(0), [*names, first.name]))
+        parts.append(_named_values(one.na.fill(0), [*names, first.name], by))
     else:
         rest = []
         aggs = [F.count_if(r.violation) for r in row_rules] + [F.count(F.lit(1)) for _ in empties]
         if aggs:
-            one = df.agg(*[a.alias(f"c{i}") for i, a in enumerate(aggs)])
-            parts.append(_named_values(one, names))
+            one = df.groupBy(*by).agg(*[a.alias(f"c{i}") for i, a in enumerate(aggs)])
+            parts.append(_named_values(one, names, by))
     for r in rest:
-        dup = duplicated_keys(df, r.keys).withColumnRenamed("violations", "c0")
-        parts.append(_named_values(dup, [r.name]))
+        dup = df.groupBy(*by, *r.keys).count().groupBy(*by).agg(F.count_if(F.col("count") > 1).alias("c0"))
+        parts.append(_named_values(dup, [r.name], by))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def with_verdicts(spark: SparkSession, actuals: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def with_verdicts(spark: SparkSession, actuals: DataFrame, rules: Sequence[Rule], states: DataFrame | None = None) -> DataFrame:
     """Attach severity and expectation to each actual value and decide PASS or FAIL.
 
+    ``states`` lists the states that were told apart, one row each: every rule then has a
+    result in every state, with no violations where a table had no rows.
+
     The rule list is metadata (one row per declared rule), so it joins as a
     broadcast of known size.
     """
@@ -198,11 +207,16 @@ def with_verdicts(spark: SparkSession, actuals: DataFrame, rules: Sequence[Rule]
         [(r.name, r.severity, r.expected, r.kind) for r in rules],
         "validation_name string, severity string, expected string, kind string",
     )
-    j = actuals.join(F.broadcast(meta), "validation_name")
+    by = states.columns if states is not None else []
+    if states is None:
+        j = actuals.join(F.broadcast(meta), "validation_name")
+    else:
+        j = states.join(F.broadcast(meta)).join(actuals, [*by, "validation_name"], "left").na.fill("0", ["actual"])
     passed = F.when(F.col("kind") == "not_empty", F.col("actual").cast("long") > 0).when(
         F.col("kind") == "reconcile", F.col("actual") == "0"
     ).otherwise(F.col("actual").cast("long") == 0)
     return j.select(
+        *by,
         "validation_name",
         "severity",
         "expected",
@@ -212,9 +226,12 @@ def with_verdicts(spark: SparkSession, actuals: DataFrame, rules: Sequence[Rule]
     )
 
 
-def report_rows(results: DataFrame, pipeline: str, job: str, execution_time: _dt.datetime) -> DataFrame:
+def report_rows(
+    results: DataFrame, pipeline: str, job: str, execution_time: _dt.datetime, by: Sequence[str] = ()
+) -> DataFrame:
     """The report layout: nine string columns, one row per rule."""
     return results.select(
+        *by,
         F.lit(pipeline).alias("pipeline"),
         F.lit(job).alias("job"),
         F.lit(execution_time.strftime("%Y-%m-%d %H:%M:%S")).alias("execution_time"),

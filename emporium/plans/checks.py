@@ -151,7 +151,7 @@ def _suite_report(spark: SparkSession, results: DataFrame, job: str, label: str)
 
 def silver_quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """All 130 Silver rules over the ten current-state tables; writes and returns the dated report."""
-    results = rules.run_silver_suite(spark, ShopModel(spark, root))
+    results = rules.run_silver_suite(spark, ShopModel(spark, root).current)
     return _suite_report(spark, results, "validate_silver", "quality-silver")
 
 
@@ -197,7 +197,7 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
 def validate_silver(spark: SparkSession, model: ShopModel, report_folder: str, enforce: bool = True) -> DataFrame:
     """Run the Silver rules, write the dated report, then stop on a failed CRITICAL rule."""
     run_time = utc_now()
-    report = Q.report_rows(rules.run_silver_suite(spark, model), "shop", "validate_silver", run_time)
+    report = Q.report_rows(rules.run_silver_suite(spark, model.current), "shop", "validate_silver", run_time)
     path = Q.write_report(report, report_folder, run_time.date())
     written = spark.read.option("header", True).csv(path) if path else report.limit(0)
     if enforce:

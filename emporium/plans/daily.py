@@ -28,15 +28,18 @@ from emporium.operators import storage
 from emporium.operators.change_feed import apply_feed
 from emporium.operators.keyed_table import BUCKET, LANDED
 from emporium.operators.keys import key_condition
+from emporium.operators.quality import report_rows
 from emporium.operators.partitioned_table import replace_groups
 from emporium.operators.run_history import (
     NEVER, RUN, STATE, STEP, UNTIL, at_runs, at_steps, change_feed, key_operations, ranked_by_run, steps, touched, versions,
 )
 from emporium.plans import gold, silver
+from emporium.plans.checks import gold_tables_names
 from emporium.plans.pipeline import load_api_tables
-from emporium.plans.publish import GOLD_TARGETS, load_silver
-from emporium.plans.specs import API_SOURCE, DATABASE_TABLES, FILE_TABLES, SPECS
-from emporium.session import new_location
+from emporium.plans.publish import GOLD_TARGETS, load_silver, utc_now
+from emporium.plans.rules import run_gold_suite, run_silver_suite
+from emporium.plans.specs import API_SOURCE, DATABASE_TABLES, FILE_TABLES, SPECS, TableSpec
+from emporium.session import new_location, side_by_side
 from emporium.sources.landed import read_landed, read_table
 
 WATERMARK = "_state/daily_watermark.json"
@@ -53,14 +56,17 @@ class CurrentTable:
     landing: tuple[str, ...]
 
     def order(self) -> list[Column]:
-        return [F.col(c).desc_nulls_last() for c in self.newest]
+        """Newest first. Rows without a version differ in spelling only, and the smallest comes first."""
+        if self.newest:
+            return [F.col(c).desc_nulls_last() for c in self.newest]
+        return [F.col(c).asc_nulls_last() for c in self.columns if c not in self.keys]
 
 
 PAGE = ("fetched_at", "page_file")
-#: Every current-state table that Gold is built from; geolocation points are merged but reach no Gold table.
+#: The twelve current-state tables. Geolocation points reach no Gold table.
 CURRENT = {
     s.name: CurrentTable(s.name, s.keys, s.columns, (*s.stored_order, *s.landing_order), s.landing_order)
-    for s in SPECS.values() if s.versioned
+    for s in SPECS.values()
 } | {
     "shipment_vendor_status": CurrentTable(
         "shipment_vendor_status", ("tracking_number",), silver.VENDOR_STATUS_COLUMNS, ("last_updated", *PAGE), PAGE
@@ -114,8 +120,7 @@ class DailyRuns:
             self._write_changes()
             storage.write_text(self.spark, self._work("feeds.done"), self.pass_id)
         self._merge_current_tables()
-        for name in GOLD_TARGETS:
-            self._update_gold(name)
+        side_by_side([functools.partial(self._update_gold, name) for name in GOLD_TARGETS])
         saved = {"run_day": self.days[-1].isoformat(), "watermark": self.newest.isoformat() if self.newest else None}
         storage.write_text(self.spark, f"{self.location}/{WATERMARK}", json.dumps(saved))
 
@@ -170,19 +175,23 @@ class DailyRuns:
         return changed, changed if rest is None else changed.unionByName(rest)
 
     def _merge_current_tables(self) -> None:
-        for spec in SPECS.values():
+        def load(spec: TableSpec) -> None:
             rows = self.landed[spec.source].drop(RUN, "_landed_at")
             rows = rows if spec.versioned else rows.drop("source_file")
             load_silver(self.spark, rows, spec, self.location, self.pass_id, manifest=False)
-        pages = self.landed[API_SOURCE].drop(RUN, "_landed_at")
-        if not pages.isEmpty():
-            load_api_tables(self.spark, pages, self.location, self.pass_id, manifest=False)
+
+        def load_pages() -> None:
+            pages = self.landed[API_SOURCE].drop(RUN, "_landed_at")
+            if not pages.isEmpty():
+                load_api_tables(self.spark, pages, self.location, self.pass_id, manifest=False)
+
+        side_by_side([load_pages, *[functools.partial(load, spec) for spec in SPECS.values()]])
 
     # Gold.
 
     def _write_changes(self) -> None:
         """Feeds, log and reports of all pending runs, before any table changes."""
-        history = {name: self._history(name) for name in CURRENT}
+        history = dict(zip(CURRENT, side_by_side([functools.partial(self._history, name) for name in CURRENT])))
         changed = {name: h[0] for name, h in history.items()}
         full = {name: h[1] for name, h in history.items()}
         log: list[DataFrame] = []
@@ -200,50 +209,80 @@ class DailyRuns:
             numbered = F.row_number().over(_by_run(keys)).alias(STEP)
             publish(name, build(changed[table].select("*", numbered), by=STATE))
 
-        of_keys("dim_customer", "customers", gold.dim_customer)
-        of_keys("dim_product", "products", gold.dim_product)
-        of_keys("dim_seller", "sellers", gold.dim_seller)
-        of_keys("dim_inventory", "inventory", gold.dim_inventory)
-        of_keys("fact_tracking_event", "shipment_tracking_events", gold.fact_tracking_event)
-
-        def rebuilt(group: Sequence[str], by_table: Sequence[str], more: Sequence[DataFrame] = ()) -> tuple[DataFrame, list[DataFrame]]:
-            """The groups' steps, and what each of the tables held at them."""
+        def rebuilt(group: Sequence[str], by_table: Sequence[str], more: Sequence[DataFrame] = ()) -> list[DataFrame]:
+            """What the tables held at each run that touched the group."""
             moves = [*[touched(changed[t], group) for t in by_table], *more]
             at = self._kept(steps(moves, group, self.done), f"steps-{'-'.join(by_table)}")
-            return at, [at_steps(full[t], at, group) for t in by_table]
-
-        orders, parts = rebuilt(["order_id"], ["orders", "order_items", "shipment", "reviews"])
-        sales = publish("fact_sales", gold.fact_sales(*parts, by=STATE))
-        _, parts = rebuilt(["order_id"], ["orders", "payments"])
-        publish("fact_payments", gold.fact_payments(*parts, by=STATE))
-
-        dates = steps([touched(sales, ["purchase_date"])], ["purchase_date"], self.done)
-        all_sales = self._with_stored("fact_sales", sales, orders, ["order_id"])
-        publish("fact_sales_daily", gold.fact_sales_daily(at_steps(all_sales, dates, ["purchase_date"]), by=STATE))
-
-        _, parts = rebuilt(["warehouse_id", "product_id"], ["inventory"])
-        publish("inventory_summary", gold.inventory_summary(*parts, by=STATE))
-
-        # A shipment turns late on the day of its estimate, though nothing about it landed.
-        days = F.array(*[F.lit(d) for d in self.days])
-        due = F.array_min(F.filter(days, lambda d: d >= F.to_date("estimated_delivery"))).alias(RUN)
-        turned = full["shipment_vendor_status"].select("tracking_number", due).where(F.col(RUN).isNotNull())
-        run_end = F.col(RUN).cast("timestamp_ntz") + F.expr("interval '23:59:59' hour to second")
-        parcels, parts = rebuilt(["tracking_number"], ["shipment_vendor_status", "shipment_tracking_events"], [turned])
-        delivery = publish("fact_shipment_delivery", gold.fact_shipment_delivery(*parts, run_end, by=STATE))
-        snapshot = at_runs(self._with_stored("fact_shipment_delivery", delivery, parcels, ["tracking_number"]), self.days)
-        snapshot = gold.shipment_delivery_daily(snapshot, run_end, by=[RUN])
-        publish("shipment_delivery_daily", snapshot.withColumns({UNTIL: F.lit(NEVER), STEP: F.lit(1)}))
+            return [at_steps(full[t], at, group) for t in by_table]
+
+        def sales() -> None:
+            lines = publish("fact_sales", gold.fact_sales(*rebuilt(["order_id"], ["orders", "order_items", "shipment", "reviews"]), by=STATE))
+            dates = steps([touched(lines, ["purchase_date"])], ["purchase_date"], self.done)
+            lines = at_steps(self._with_stored("fact_sales"), dates, ["purchase_date"])
+            publish("fact_sales_daily", gold.fact_sales_daily(lines, by=STATE))
+
+        def payments() -> None:
+            publish("fact_payments", gold.fact_payments(*rebuilt(["order_id"], ["orders", "payments"]), by=STATE))
+
+        def stock() -> None:
+            (inventory,) = rebuilt(["warehouse_id", "product_id"], ["inventory"])
+            publish("inventory_summary", gold.inventory_summary(inventory, by=STATE))
+
+        def parcels() -> None:
+            # A shipment turns late on the day of its estimate, though nothing about it landed.
+            days = F.array(*[F.lit(d) for d in self.days])
+            due = F.array_min(F.filter(days, lambda d: d >= F.to_date("estimated_delivery"))).alias(RUN)
+            turned = full["shipment_vendor_status"].select("tracking_number", due).where(F.col(RUN).isNotNull())
+            run_end = F.col(RUN).cast("timestamp_ntz") + F.expr("interval '23:59:59' hour to second")
+            parts = rebuilt(["tracking_number"], ["shipment_vendor_status", "shipment_tracking_events"], [turned])
+            publish("fact_shipment_delivery", gold.fact_shipment_delivery(*parts, run_end, by=STATE))
+            snapshot = at_runs(self._with_stored("fact_shipment_delivery"), self.days)
+            snapshot = gold.shipment_delivery_daily(snapshot, run_end, by=[RUN])
+            publish("shipment_delivery_daily", snapshot.withColumns({UNTIL: F.lit(NEVER), STEP: F.lit(1)}))
+
+        by_key = [
+            ("dim_customer", "customers", gold.dim_customer),
+            ("dim_product", "products", gold.dim_product),
+            ("dim_seller", "sellers", gold.dim_seller),
+            ("dim_inventory", "inventory", gold.dim_inventory),
+            ("fact_tracking_event", "shipment_tracking_events", gold.fact_tracking_event),
+        ]
+        side_by_side([sales, parcels, payments, stock, *[functools.partial(of_keys, *t) for t in by_key]])
         self._append(self._log(functools.reduce(DataFrame.unionByName, log)), "_log", [RUN])
-
-    def _with_stored(self, name: str, states: DataFrame, rebuilt: DataFrame, group: Sequence[str]) -> DataFrame:
-        """A Gold table's rebuilt rows and the stored ones of all other groups."""
-        states = states.drop(STEP)
+        self._write_reports(full)
+
+    def _write_reports(self, full: dict[str, DataFrame]) -> None:
+        """Both quality reports and the stock groups that disagree on a status, for every run; none stops it."""
+        # One row per run.
+        runs = self.spark.createDataFrame([(d,) for d in self.days], f"{RUN} date")
+        now = utc_now()
+
+        def current(name: str) -> DataFrame:
+            return at_runs(full[name], self.days)
+
+        def write(results: DataFrame, job: str) -> None:
+            report = report_rows(results, "shop", job, now, by=[RUN])
+            writer = report.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+            writer.partitionBy(RUN).csv(f"{self.location}/_reports/{job}")
+
+        def gold_report() -> None:
+            tables = {name: at_runs(self._with_stored(name), self.days) for name in gold_tables_names()}
+            write(run_gold_suite(self.spark, tables, states=runs), "validate_gold")
+
+        side_by_side([
+            lambda: write(run_silver_suite(self.spark, current, runs), "validate_silver"),
+            gold_report,
+            lambda: self._append(gold.status_conflicts(current("inventory"), by=[RUN]), "_reports/stock_status_conflicts", [RUN]),
+        ])
+
+    def _with_stored(self, name: str) -> DataFrame:
+        """A Gold table's rebuilt versions, and the stored rows of all keys that no pending run touched."""
+        states, keys = self.states[name].drop(STEP), GOLD_TARGETS[name].keys
         if not self.done:
             return states
         stored = read_table(self.spark, f"{self.location}/{name}").withColumns({RUN: F.lit(self.done), UNTIL: F.lit(NEVER)})
-        groups = rebuilt.select(*group).distinct()
-        return states.unionByName(stored.join(groups, key_condition(stored, groups, group, null_safe=True), "left_anti").select(*states.columns))
+        known = states.select(*keys).distinct()
+        return states.unionByName(stored.join(known, key_condition(stored, known, keys, null_safe=True), "left_anti").select(*states.columns))
 
     def _counts(self, name: str, states: DataFrame) -> DataFrame:
         """What each run did to a table: keys by operation, and rows more or fewer."""

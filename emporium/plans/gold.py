@@ -362,10 +362,10 @@ def inventory_summary(inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def status_conflicts(inventory: DataFrame) -> DataFrame:
+def status_conflicts(inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(warehouse_id, product_id) groups whose rows disagree on a non-NULL status."""
     return (
-        inventory.groupBy("warehouse_id", "product_id")
+        inventory.groupBy(*by, "warehouse_id", "product_id")
         .agg(F.count_distinct("inventory_status").alias("statuses"))
         .where(F.col("statuses") > 1)
     )

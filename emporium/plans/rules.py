@@ -6,7 +6,7 @@ per table for the row rules and one grouping per key for uniqueness.
 
 from __future__ import annotations
 
-import datetime as _dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from emporium.functions.measures import LATE_FLAG_LABELS, REVIEW_CATEGORY_LABELS
 from emporium.functions.time import parse_datetime
 from emporium.operators import quality as Q
 from emporium.operators.quality import CRITICAL, ERROR, WARNING, Rule
-from emporium.plans.model import ShopModel
 from emporium.plans.specs import SPECS
 
 # Two-letter codes of the 27 Brazilian federative units.
@@ -220,17 +219,17 @@ def gold_rules(purchase_years: tuple[int, int] = (2016, 2018)) -> dict[str, list
     return rules
 
 
-def sales_reconciliation(sales: DataFrame, daily: DataFrame) -> DataFrame:
+def sales_reconciliation(sales: DataFrame, daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """fact_sales against fact_sales_daily, one row per measure with both totals as text."""
     money = "decimal(38,4)"
-    d = sales.agg(
+    d = sales.groupBy(*by).agg(
         F.round(F.sum(F.col("total_order_value").cast(money)), 2).cast("string").alias("total_sales"),
         F.count_distinct("order_id").cast("string").alias("total_orders"),
         F.count(F.lit(1)).cast("string").alias("total_items_sold"),
         F.round(F.sum(F.col("freight_value").cast(money)), 2).cast("string").alias("total_freight"),
         F.count_if(F.col("late_delivery_flag") == "Yes").cast("string").alias("late_deliveries"),
     )
-    m = daily.agg(
+    m = daily.groupBy(*by).agg(
         F.round(F.sum(F.col("total_sales").cast(money)), 2).cast("string").alias("total_sales"),
         F.sum("total_orders").cast("string").alias("total_orders"),
         F.sum("total_items_sold").cast("string").alias("total_items_sold"),
@@ -238,47 +237,56 @@ def sales_reconciliation(sales: DataFrame, daily: DataFrame) -> DataFrame:
         F.sum("late_deliveries").cast("string").alias("late_deliveries"),
     )
     measures = ["total_sales", "total_orders", "total_items_sold", "total_freight", "late_deliveries"]
-    dl = d.unpivot([], measures, "measure", "detail")
-    ml = m.unpivot([], measures, "measure", "mart")
-    j = dl.join(ml, "measure")
+    dl = d.unpivot([*by], measures, "measure", "detail")
+    ml = m.unpivot([*by], measures, "measure", "mart")
+    j = dl.join(ml, [*by, "measure"])
     status = F.when(F.col("detail").eqNullSafe(F.col("mart")), F.lit("PASS")).otherwise(F.lit("FAIL"))
-    return j.select("measure", "detail", "mart", status.alias("status"))
+    return j.select(*by, "measure", "detail", "mart", status.alias("status"))
 
 
-def stock_reconciliation(inventory: DataFrame, summary: DataFrame) -> DataFrame:
+def stock_reconciliation(inventory: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     measures = {"total_available_stock": "available_stock", "total_reserved_stock": "reserved_stock",
                 "total_safety_stock": "safety_stock"}
-    d = inventory.agg(*[F.sum(src).cast("string").alias(m) for m, src in measures.items()])
-    k = summary.agg(*[F.sum(m).cast("string").alias(m) for m in measures])
-    j = d.unpivot([], list(measures), "measure", "detail").join(k.unpivot([], list(measures), "measure", "mart"), "measure")
+    d = inventory.groupBy(*by).agg(*[F.sum(src).cast("string").alias(m) for m, src in measures.items()])
+    k = summary.groupBy(*by).agg(*[F.sum(m).cast("string").alias(m) for m in measures])
+    j = d.unpivot([*by], list(measures), "measure", "detail").join(k.unpivot([*by], list(measures), "measure", "mart"), [*by, "measure"])
     status = F.when(F.col("detail").eqNullSafe(F.col("mart")), F.lit("PASS")).otherwise(F.lit("FAIL"))
-    return j.select("measure", "detail", "mart", status.alias("status"))
+    return j.select(*by, "measure", "detail", "mart", status.alias("status"))
 
 
-def run_silver_suite(spark: SparkSession, model: ShopModel) -> DataFrame:
-    """Results of the 130 Silver rules over the current-state tables (tombstones included)."""
+def run_silver_suite(
+    spark: SparkSession, current: Callable[[str], DataFrame], states: DataFrame | None = None
+) -> DataFrame:
+    """Results of the 130 Silver rules over the current-state tables (tombstones included).
+
+    With ``states`` the tables hold several states, and every one gets its own results.
+    """
     rules = silver_rules()
-    parts = [Q.evaluate_table(model.current(name), rs) for name, rs in rules.items()]
+    by = states.columns if states is not None else ()
+    parts = [Q.evaluate_table(current(name), rs, by) for name, rs in rules.items()]
     actual = parts[0]
     for p in parts[1:]:
         actual = actual.unionByName(p)
-    return Q.with_verdicts(spark, actual, [r for rs in rules.values() for r in rs])
+    return Q.with_verdicts(spark, actual, [r for rs in rules.values() for r in rs], states)
 
 
-def run_gold_suite(spark: SparkSession, tables: dict[str, DataFrame], purchase_years=(2016, 2018)) -> DataFrame:
-    """Results of the 53 Gold rules over the given Gold tables."""
+def run_gold_suite(
+    spark: SparkSession, tables: dict[str, DataFrame], purchase_years=(2016, 2018), states: DataFrame | None = None
+) -> DataFrame:
+    """Results of the 53 Gold rules over the given Gold tables, for each of the states if they hold several."""
+    by = states.columns if states is not None else ()
     rules = gold_rules(purchase_years)
     cross = rules.pop("_cross")
-    parts = [Q.evaluate_table(tables[name], rs) for name, rs in rules.items()]
+    parts = [Q.evaluate_table(tables[name], rs, by) for name, rs in rules.items()]
 
     def as_actual(one: DataFrame) -> DataFrame:
-        return one.select("measure", F.when(F.col("status") == "PASS", F.lit("0")).otherwise(F.lit("1")).alias("actual"))
+        return one.select(*by, "measure", F.when(F.col("status") == "PASS", F.lit("0")).otherwise(F.lit("1")).alias("actual"))
 
-    sales = as_actual(sales_reconciliation(tables["fact_sales"], tables["fact_sales_daily"])).select(
-        F.concat(F.lit("fact_sales_daily.reconcile_"), F.col("measure")).alias("validation_name"), "actual"
+    sales = as_actual(sales_reconciliation(tables["fact_sales"], tables["fact_sales_daily"], by)).select(
+        *by, F.concat(F.lit("fact_sales_daily.reconcile_"), F.col("measure")).alias("validation_name"), "actual"
     )
-    stock = as_actual(stock_reconciliation(tables["dim_inventory"], tables["inventory_summary"])).select(
-        F.concat(F.lit("inventory_summary.reconcile_"), F.col("measure")).alias("validation_name"), "actual"
+    stock = as_actual(stock_reconciliation(tables["dim_inventory"], tables["inventory_summary"], by)).select(
+        *by, F.concat(F.lit("inventory_summary.reconcile_"), F.col("measure")).alias("validation_name"), "actual"
     )
     parts += [sales, stock]
     fks = [
@@ -289,14 +297,10 @@ def run_gold_suite(spark: SparkSession, tables: dict[str, DataFrame], purchase_y
         ("fact_payments", "order_id", "fact_sales", "order_id", "fact_payments.order_id.has_sales_lines"),
     ]
     for child, fk, parent, pk, name in fks:
-        n = Q.orphans(tables[child], tables[parent], fk, pk).agg(F.count(F.lit(1)).cast("string").alias("actual"))
-        parts.append(n.select(F.lit(name).alias("validation_name"), "actual"))
+        n = Q.orphans(tables[child], tables[parent], fk, pk, by).groupBy(*by).agg(F.count(F.lit(1)).cast("string").alias("actual"))
+        parts.append(n.select(*by, F.lit(name).alias("validation_name"), "actual"))
     actual = parts[0]
     for p in parts[1:]:
         actual = actual.unionByName(p)
     all_rules = [r for rs in rules.values() for r in rs] + cross
-    return Q.with_verdicts(spark, actual, all_rules)
-
-
-def today() -> _dt.date:
-    return _dt.datetime.now(_dt.timezone.utc).date()
+    return Q.with_verdicts(spark, actual, all_rules, states)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,12 @@ def new_location(spark: SparkSession, label: str) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
+
+
+def side_by_side(tasks: Sequence[Callable[[], object]], most: int = 8) -> list:
+    """Runs independent Spark jobs at the same time, so that small ones don't wait for each other.
+
+    Returns their results in order; the first failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(most) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
