@@ -40,9 +40,14 @@ from emporium.plans.publish import GOLD_TARGETS, load_silver, utc_now
 from emporium.plans.rules import run_gold_suite, run_silver_suite
 from emporium.plans.specs import API_SOURCE, DATABASE_TABLES, FILE_TABLES, SPECS, TableSpec
 from emporium.session import new_location, side_by_side
-from emporium.sources.landed import read_landed, read_table
+from emporium.sources.landed import file_landings, read_landed, read_table
 
 WATERMARK = "_state/daily_watermark.json"
+PASS = "pass_id"
+#: The shop's first run takes everything up to this day.
+FIRST_RUN = _dt.date(2018, 8, 31)
+#: As first run's day, it leaves every landing day a run of its own.
+EARLIEST = _dt.date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -75,11 +80,6 @@ CURRENT = {
 }
 
 
-def file_landings(spark: SparkSession, root: str) -> DataFrame:
-    """When each export file had landed completely: with its last piece."""
-    return read_landed(spark, root, "file_landings").groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-
-
 def landed_by_run(spark: SparkSession, root: str, first: _dt.date) -> dict[str, DataFrame]:
     """All landed rows by source, with their run and landing time; rows without one belong to the first run."""
     times = {s.source: "extracted_at" for s in DATABASE_TABLES} | {API_SOURCE: "fetched_at"}
@@ -94,8 +94,18 @@ def landed_by_run(spark: SparkSession, root: str, first: _dt.date) -> dict[str,
 class DailyRuns:
     """One pass over the runs that are pending at ``location``."""
 
-    def __init__(self, spark: SparkSession, root: str, location: str, first: _dt.date, last: _dt.date | None = None):
-        self.spark, self.location = spark, location
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        location: str,
+        first: _dt.date,
+        last: _dt.date | None = None,
+        tables: Sequence[str] = tuple(GOLD_TARGETS),
+        current: Sequence[str] = tuple(CURRENT),
+    ):
+        """``tables`` are the Gold tables to maintain, and ``current`` the current-state tables they need."""
+        self.spark, self.location, self.tables, self.current = spark, location, tables, current
         state = storage.read_text(spark, f"{location}/{WATERMARK}")
         self.done = _dt.date.fromisoformat(json.loads(state)["run_day"]) if state else None
         self.landed = landed_by_run(spark, root, first)
@@ -104,7 +114,8 @@ class DailyRuns:
             pending = pending & (F.col(RUN) > F.lit(self.done))
         if last:
             pending = pending & (F.col(RUN) <= F.lit(last))
-        self.landed = {name: rows.where(pending) for name, rows in self.landed.items()}
+        sources = {SPECS[name].source if name in SPECS else API_SOURCE for name in current}
+        self.landed = {name: self.landed[name].where(pending) for name in sorted(sources)}
         days = functools.reduce(DataFrame.unionByName, [rows.select(RUN, "_landed_at") for rows in self.landed.values()])
         # One row per day.
         found = days.groupBy(RUN).agg(F.max("_landed_at").alias("newest")).orderBy(RUN).collect()
@@ -120,7 +131,7 @@ class DailyRuns:
             self._write_changes()
             storage.write_text(self.spark, self._work("feeds.done"), self.pass_id)
         self._merge_current_tables()
-        side_by_side([functools.partial(self._update_gold, name) for name in GOLD_TARGETS])
+        side_by_side([functools.partial(self._update_gold, name) for name in self.tables])
         saved = {"run_day": self.days[-1].isoformat(), "watermark": self.newest.isoformat() if self.newest else None}
         storage.write_text(self.spark, f"{self.location}/{WATERMARK}", json.dumps(saved))
 
@@ -134,10 +145,15 @@ class DailyRuns:
         frame.write.mode("overwrite").parquet(self._work(name))
         return self.spark.read.schema(frame.schema).parquet(self._work(name))
 
-    def _append(self, frame: DataFrame, folder: str, parts: Sequence[str]) -> None:
-        """Adds the runs' rows to a log; a repeated pass replaces its own."""
-        writer = frame.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*parts).parquet(f"{self.location}/{folder}")
+    def _append(self, frame: DataFrame, folder: str, *parts: str) -> None:
+        """Adds the runs' rows to a log, where a repeated pass replaces its own.
+
+        A backlog of many days lies in one partition, in order of its days, instead of
+        in a folder of tiny files for each.
+        """
+        parts = (PASS, *parts)
+        rows = frame.withColumn(PASS, F.lit(self.pass_id)).hint("rebalance", *parts).sortWithinPartitions(*parts, RUN)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(f"{self.location}/{folder}")
 
     # Current-state tables.
 
@@ -170,7 +186,7 @@ class DailyRuns:
         log = key_operations(ranked, table.keys)
         if self.done:
             log = log.where(F.col(RUN) > F.lit(self.done))
-        self._append(log, f"_changes/{name}", [RUN])
+        self._append(log, f"_changes/{name}")
         changed = versions(ranked, table.keys)
         return changed, changed if rest is None else changed.unionByName(rest)
 
@@ -185,13 +201,14 @@ class DailyRuns:
             if not pages.isEmpty():
                 load_api_tables(self.spark, pages, self.location, self.pass_id, manifest=False)
 
-        side_by_side([load_pages, *[functools.partial(load, spec) for spec in SPECS.values()]])
+        loads = [functools.partial(load, SPECS[name]) for name in self.current if name in SPECS]
+        side_by_side([load_pages, *loads] if API_SOURCE in self.landed else loads)
 
     # Gold.
 
     def _write_changes(self) -> None:
         """Feeds, log and reports of all pending runs, before any table changes."""
-        history = dict(zip(CURRENT, side_by_side([functools.partial(self._history, name) for name in CURRENT])))
+        history = dict(zip(self.current, side_by_side([functools.partial(self._history, name) for name in self.current])))
         changed = {name: h[0] for name, h in history.items()}
         full = {name: h[1] for name, h in history.items()}
         log: list[DataFrame] = []
@@ -199,7 +216,7 @@ class DailyRuns:
         def publish(name: str, states: DataFrame) -> DataFrame:
             states = self._kept(states, f"gold-{name}")
             keys = GOLD_TARGETS[name].keys
-            self._append(change_feed(states, keys, self.done), f"_feed/{name}", [RUN, "operation"])
+            self._append(change_feed(states, keys, self.done), f"_feed/{name}", "operation")
             self.states[name] = states
             log.append(self._counts(name, states))
             return states
@@ -240,6 +257,8 @@ class DailyRuns:
             snapshot = gold.shipment_delivery_daily(snapshot, run_end, by=[RUN])
             publish("shipment_delivery_daily", snapshot.withColumns({UNTIL: F.lit(NEVER), STEP: F.lit(1)}))
 
+        if not self.tables:
+            return
         by_key = [
             ("dim_customer", "customers", gold.dim_customer),
             ("dim_product", "products", gold.dim_product),
@@ -247,9 +266,12 @@ class DailyRuns:
             ("dim_inventory", "inventory", gold.dim_inventory),
             ("fact_tracking_event", "shipment_tracking_events", gold.fact_tracking_event),
         ]
-        side_by_side([sales, parcels, payments, stock, *[functools.partial(of_keys, *t) for t in by_key]])
-        self._append(self._log(functools.reduce(DataFrame.unionByName, log)), "_log", [RUN])
-        self._write_reports(full)
+        jobs = {"fact_sales": sales, "fact_shipment_delivery": parcels, "fact_payments": payments, "inventory_summary": stock}
+        jobs |= {t[0]: functools.partial(of_keys, *t) for t in by_key}
+        side_by_side([job for name, job in jobs.items() if name in self.tables])
+        self._append(self._log(functools.reduce(DataFrame.unionByName, log)), "_log")
+        if set(self.tables) == set(GOLD_TARGETS):
+            self._write_reports(full)
 
     def _write_reports(self, full: dict[str, DataFrame]) -> None:
         """Both quality reports and the stock groups that disagree on a status, for every run; none stops it."""
@@ -272,7 +294,7 @@ class DailyRuns:
         side_by_side([
             lambda: write(run_silver_suite(self.spark, current, runs), "validate_silver"),
             gold_report,
-            lambda: self._append(gold.status_conflicts(current("inventory"), by=[RUN]), "_reports/stock_status_conflicts", [RUN]),
+            lambda: self._append(gold.status_conflicts(current("inventory"), by=[RUN]), "_reports/stock_status_conflicts"),
         ])
 
     def _with_stored(self, name: str) -> DataFrame:
@@ -298,7 +320,7 @@ class DailyRuns:
 
     def _log(self, counts: DataFrame) -> DataFrame:
         """One row per run and Gold table, unchanged ones too, with the rows that the table then had."""
-        rows = [(d, t) for d in self.days for t in GOLD_TARGETS]
+        rows = [(d, t) for d in self.days for t in self.tables]
         every = self.spark.createDataFrame(rows, f"{RUN} date, table_name string")
         log = every.join(counts, [RUN, "table_name"], "left").na.fill(0, ["INSERT", "UPDATE", "DELETE", "rows"])
         running = F.sum("rows").over(_by_run(["table_name"]))
@@ -334,7 +356,7 @@ def _by_run(keys: Sequence[str]):
 
 def read_feed(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A Gold table's change feed over all runs."""
-    return read_table(spark, f"{location}/_feed/{name}")
+    return read_table(spark, f"{location}/_feed/{name}").drop(PASS)
 
 
 def run_log(spark: SparkSession, location: str) -> DataFrame:
@@ -350,6 +372,98 @@ def run_pending(spark: SparkSession, root: str, location: str, first: _dt.date,
     return run_log(spark, location)
 
 
+def refresh_gold_incremental(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """A first run over everything up to August 2018, then one pass over all later days: what that pass changed."""
+    location = location or new_location(spark, "gold-incremental")
+    run_pending(spark, root, location, FIRST_RUN, last=FIRST_RUN)
+    log = run_pending(spark, root, location, FIRST_RUN).where(F.col(RUN) > F.lit(FIRST_RUN))
+    return log.groupBy("table_name").agg(*[F.sum(c).alias(c) for c in ("inserted", "updated", "deleted")])
+
+
+def refresh_sales_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily sales mart maintained over every day's extracts; it ends equal to a full rebuild.
+
+    Each day recomputes the purchase dates whose lines it added, changed, moved or removed.
+    Its feed tells of every date that a day left empty, also if a later one filled it again.
+    """
+    location = new_location(spark, "refresh-sales")
+    current = ("orders", "order_items", "shipment", "reviews")
+    DailyRuns(spark, root, location, EARLIEST, tables=("fact_sales", "fact_sales_daily"), current=current).run()
+    return read_table(spark, f"{location}/fact_sales_daily").select("purchase_date", "total_orders", "total_items_sold", "total_sales")
+
+
+def refresh_fact_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The payment fact maintained over every day's extracts, from all current payments of each affected order."""
+    location = new_location(spark, "refresh-payments")
+    DailyRuns(spark, root, location, EARLIEST, tables=("fact_payments",), current=("orders", "payments")).run()
+    return read_table(spark, f"{location}/fact_payments").select(*gold.FACT_PAYMENTS_COLUMNS)
+
+
+def silver_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The order table after merging every day's extract, with a log of what each day did to it.
+
+    A late older version never replaces a newer one, so the table equals a full rebuild.
+    """
+    location = new_location(spark, "upsert-orders")
+    DailyRuns(spark, root, location, EARLIEST, tables=(), current=("orders",)).run()
+    return read_table(spark, f"{location}/orders").select("order_id", "order_status", "updated_at", "is_deleted")
+
+
+class ReplicaError(RuntimeError):
+    """A replica built from change feeds differs from the table they describe."""
+
+
+def gold_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replicas of all Gold tables built from their change feeds alone, described column by column.
+
+    Every replica is compared with its table, and a difference stops the job.
+    """
+    location = new_location(spark, "replay")
+    run_pending(spark, root, location, FIRST_RUN)
+
+    def replay(name: str) -> DataFrame:
+        feed = read_feed(spark, location, name).withColumnRenamed(RUN, "run_ordinal")
+        path = f"{location}/_replicas/{name}"
+        apply_feed(None, feed, GOLD_TARGETS[name].keys, F.col("run_ordinal").desc()).write.mode("overwrite").parquet(path)
+        replica = spark.read.parquet(path)
+        if contents(replica) != contents(read_table(spark, f"{location}/{name}").select(*replica.columns)):
+            raise ReplicaError(f"{name}: its change feeds don't lead to the stored table")
+        return column_profile(replica).select(F.lit(name).alias("table_name"), "*")
+
+    return functools.reduce(DataFrame.unionByName, side_by_side([functools.partial(replay, name) for name in GOLD_TARGETS]))
+
+
+def contents(frame: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes: equal for tables with the same rows."""
+    row = F.xxhash64(*frame.columns, *[F.col(c).isNull() for c in frame.columns]).cast("decimal(38,0)")
+    return tuple(frame.agg(F.count(F.lit(1)), F.sum(row)).first())
+
+
+def column_profile(frame: DataFrame) -> DataFrame:
+    """Per column: rows, filled values, distinct values (not of doubles) and the total of a numeric column.
+
+    Values are counted before they move, so that common ones cost one row each.
+    """
+    kinds = {f.name: f.dataType.typeName() for f in frame.schema.fields}
+    numeric = ("integer", "long", "double")
+
+    def entry(c: str) -> Column:
+        value = F.lit(None).cast("string") if kinds[c] == "double" else F.col(c).cast("string")
+        number = F.col(c).cast("double") if kinds[c] in numeric else F.lit(None).cast("double")
+        return F.struct(F.lit(c).alias("column_name"), value.alias("value"), F.col(c).isNotNull().cast("long").alias("filled"), number.alias("number"))
+
+    values = frame.select(F.explode(F.array(*[entry(c) for c in frame.columns])).alias("v")).select("v.*")
+    values = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"), F.sum("filled").alias("filled"), F.sum("number").alias("total"))
+    sums = values.groupBy("column_name").agg(
+        F.sum("rows").alias("total_rows"), F.sum("filled").alias("filled"), F.count("value").alias("distinct_values"), F.sum("total").alias("total")
+    )
+    # An empty table has its columns all the same.
+    names = frame.sparkSession.createDataFrame([(c, kinds[c] == "double") for c in frame.columns], "column_name string, is_double boolean")
+    return names.join(sums, "column_name", "left").na.fill(0, ["total_rows", "filled", "distinct_values"]).select(
+        "column_name", "total_rows", "filled", F.when(~F.col("is_double"), F.col("distinct_values")).alias("distinct_values"), "total"
+    )
+
+
 def daily_run(spark: SparkSession, root: str) -> DataFrame:
     """All runs from the end of August 2018 on: keys inserted, updated and deleted per run and Gold table."""
-    return run_pending(spark, root, new_location(spark, "daily"), _dt.date(2018, 8, 31))
+    return run_pending(spark, root, new_location(spark, "daily"), FIRST_RUN)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import measures as M
@@ -74,6 +74,26 @@ def dim_customer(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return customers.select(*by, *DIM_CUSTOMER_COLUMNS)
 
 
+def customer_history(versions: DataFrame) -> DataFrame:
+    """Periods of unchanged customer data from all cleaned versions; they leave no gap and don't overlap.
+
+    Versions are ordered by ``updated_at`` (NULL first, an unknown start); of those with one
+    time the last extract counts. A version that lands late thus finds its place in the
+    past, and a repeated one changes nothing.
+    """
+    state = [c for c in DIM_CUSTOMER_COLUMNS if c != "customer_id"]
+    deleted = F.when(F.col("is_deleted").eqNullSafe(1), 1).otherwise(0).cast("long")
+    rows = versions.select("customer_id", *state, "updated_at", "extracted_at").withColumn("is_deleted", deleted)
+    rows = latest_by_key(rows, ["customer_id", "updated_at"], [F.col("extracted_at").desc()])
+    in_time = Window.partitionBy("customer_id").orderBy(F.col("updated_at").asc_nulls_first())
+    values = F.struct(*state)
+    rows = rows.withColumn("_begins", ~values.eqNullSafe(F.lag(values).over(in_time))).where("_begins")
+    following = F.lead(F.lit(True)).over(in_time)
+    return rows.select(
+        "customer_id", *state, F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(in_time).alias("valid_to"), following.isNull().alias("is_current")
+    )
+
+
 def dim_product(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return live(products).select(*by, *DIM_PRODUCT_COLUMNS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emporium.operators.keyed_table import KeyedTable
 from emporium.plans import gold, silver
 from emporium.plans.model import ShopModel
-from emporium.plans.publish import GOLD_TARGETS, load_silver, publish_gold, utc_now
+from emporium.plans.publish import GOLD_TARGETS, load_silver, publish_gold, report_status_conflicts, utc_now
 from emporium.plans.specs import SPECS
 from emporium.session import new_location, new_run_id
 from emporium.sources.landed import read_landed
@@ -151,13 +151,23 @@ def fact_sales_daily(spark: SparkSession, root: str) -> DataFrame:
     return _gold(spark, "fact_sales_daily", ShopModel(spark, root).fact_sales_daily())
 
 
-def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Stock totals per warehouse and product; stops when a group disagrees on status."""
-    model = ShopModel(spark, root)
-    inv = model.dim_inventory()
-    if gold.status_conflicts(inv).limit(1).count():
-        raise ValueError("inventory_summary: a warehouse and product group has more than one inventory_status")
-    return _gold(spark, "inventory_summary", gold.inventory_summary(inv))
+def inventory_summary(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Stock totals per warehouse and product.
+
+    Groups whose rows disagree on status are reported; if ``strict``, they stop the build.
+    """
+    inventory = ShopModel(spark, root).dim_inventory()
+    report_status_conflicts(spark, inventory, new_location(spark, "stock-conflicts"), strict)
+    return _gold(spark, "inventory_summary", gold.inventory_summary(inventory))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that each customer was in, and from when to when."""
+    spec = SPECS["customers"]
+    rows = silver.cleanse(read_landed(spark, root, spec.source).select(*spec.columns, "extracted_at"), spec)
+    path = f"{new_location(spark, 'customer-history')}/customer_history"
+    gold.customer_history(rows).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def shipment_delivery_daily(spark: SparkSession, root: str) -> DataFrame:

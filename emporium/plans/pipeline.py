@@ -1,10 +1,8 @@
-"""The whole daily flow: landed tables → Silver tables → Gold tables, full or incremental.
+"""Full build of every table: landed tables → current-state tables → Gold tables.
 
-``build_gold_full`` loads every current-state table, builds the eleven Gold tables
-from what was written, guards them, writes feeds before tables, and saves the Gold
-watermark last. ``refresh_gold_incremental`` then applies the landings past that
-watermark: Silver merges log manifests, the manifests name the affected keys, and
-only the Gold rows, groups and partitions those keys reach are rewritten.
+``build_gold_full`` builds the eleven Gold tables from what was written, guards them,
+writes feeds before tables, and saves the Gold watermark last. Later landings are
+applied by the daily run (``emporium.plans.daily``).
 """
 
 from __future__ import annotations
@@ -18,13 +16,10 @@ from pyspark.sql import functions as F
 
 from emporium.functions.time import ntz_literal
 from emporium.operators import storage
-from emporium.operators.change_feed import diff, diff_groups, stamp, write_feed
-from emporium.operators.keyed_table import BUCKET, KeyedTable
-from emporium.operators.keys import key_condition, union_distinct_keys
-from emporium.operators.partitioned_table import replace_groups
+from emporium.operators.keyed_table import KeyedTable
 from emporium.plans import gold, silver
 from emporium.plans.model import ShopModel
-from emporium.plans.publish import GOLD_TARGETS, guard_unique, load_silver, publish_gold, silver_table, utc_now
+from emporium.plans.publish import GOLD_TARGETS, load_silver, publish_gold, report_status_conflicts, silver_table, utc_now
 from emporium.plans.specs import API_SOURCE, DATABASE_TABLES, FILE_TABLES, SPECS
 from emporium.session import new_location, new_run_id
 from emporium.sources.landed import read_landed, read_table
@@ -125,18 +120,19 @@ def read_watermark(spark: SparkSession, location: str) -> _dt.datetime | None:
     return _dt.datetime.fromisoformat(v) if v else None
 
 
-def publish_all(spark: SparkSession, model: ShopModel, location: str, run_id: str, strict_inventory_status: bool = True) -> None:
+def publish_all(spark: SparkSession, model: ShopModel, location: str, run_id: str, strict: bool = False) -> None:
     """Guard and write all eleven Gold tables, each feed before its table.
 
-    With ``strict_inventory_status`` (the default) a warehouse and product group
-    whose rows disagree on status stops the build before anything is written.
+    Stock groups whose rows disagree on status are reported. If ``strict``, they fail the
+    inventory summary, after all other tables have been written.
     """
     frames = gold_frames(model)
-    if strict_inventory_status and gold.status_conflicts(frames["dim_inventory"]).limit(1).count():
-        raise ValueError("inventory_summary: a warehouse and product group has more than one inventory_status")
     changed_at = ntz_literal(utc_now())
+    summary = frames.pop("inventory_summary")
     for name, df in frames.items():
         publish_gold(spark, df, GOLD_TARGETS[name], location, run_id, changed_at)
+    report_status_conflicts(spark, frames["dim_inventory"], location, strict)
+    publish_gold(spark, summary, GOLD_TARGETS["inventory_summary"], location, run_id, changed_at)
 
 
 def _summary(spark: SparkSession, location: str) -> DataFrame:
@@ -148,7 +144,7 @@ def _summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def build_gold_full(
-    spark: SparkSession, root: str, location: str | None = None, upto=None, strict_inventory_status: bool = True
+    spark: SparkSession, root: str, location: str | None = None, upto=None, strict: bool = False
 ) -> DataFrame:
     """Full build: every Silver table, then all Gold tables, then the watermark; rows per table."""
     location = location or new_location(spark, "gold-full")
@@ -156,132 +152,6 @@ def build_gold_full(
     # Fixed before anything is read: what lands during the build is left to the next run.
     upto = newest_landing(spark, root) if upto is None else upto
     load_all_silver(spark, root, location, run_id, upto=upto)
-    publish_all(spark, SilverStore(spark, root, location), location, run_id, strict_inventory_status)
+    publish_all(spark, SilverStore(spark, root, location), location, run_id, strict)
     save_watermark(spark, location, upto)
     return _summary(spark, location)
-
-
-# Incremental.
-
-
-def _changed_keys(spark: SparkSession, location: str, table: str, after: _dt.datetime, cols: list[str]) -> DataFrame:
-    """Keys a Silver table's manifest logged past the watermark; the date prunes partitions."""
-    m = read_table(spark, f"{location}/_manifest")
-    w = ntz_literal(after)
-    return m.where(
-        (F.col("table_name") == table) & (F.col("change_date") >= F.to_date(w)) & (F.col("changed_at") > w)
-    ).select(*cols)
-
-
-def _replace(spark, location, name, new_rows, affected, group_keys, run_id, changed_at) -> DataFrame:
-    """Swap the Gold rows of affected groups, feed first; returns this run's feed rows."""
-    target = GOLD_TARGETS[name]
-    path = f"{location}/{name}"
-    stored = read_table(spark, path)
-    old = stored.join(affected, key_condition(stored, affected, group_keys, null_safe=True), "left_semi").drop(BUCKET)
-    old_path = f"{location}/_staging/{run_id}/{name}-before"
-    old.write.mode("overwrite").parquet(old_path)
-    old = spark.read.parquet(old_path)
-    compare = diff if target.guard_unique else diff_groups
-    changes = stamp(compare(old, new_rows, target.keys), run_id, changed_at)
-    write_feed(changes, f"{location}/_feed/{name}")
-    rows = new_rows.withColumn(BUCKET, F.pmod(F.hash(*[F.col(k).cast("string") for k in target.keys]), F.lit(32)).cast("int")) if target.bucketed else new_rows
-    parts = [BUCKET] if target.bucketed else list(target.partition_by)
-    replace_groups(spark, path, rows, affected, group_keys, parts, f"{run_id}-{name}")
-    return changes.groupBy("operation").count().select(F.lit(name).alias("table_name"), "operation", "count")
-
-
-def refresh_gold_incremental(
-    spark: SparkSession,
-    root: str,
-    days_back: int = 90,
-    location: str | None = None,
-    strict_inventory_status: bool = True,
-) -> DataFrame:
-    """Full build up to a watermark, then one incremental run over the landings after it.
-
-    Returns the incremental run's feed counts per table and operation. The result
-    tables equal a full build over all landings (checked by the tests).
-    """
-    location = location or new_location(spark, "gold-incremental")
-    newest = newest_landing(spark, root)
-    cut = newest - _dt.timedelta(days=days_back)
-    build_gold_full(spark, root, location, upto=cut, strict_inventory_status=strict_inventory_status)
-    watermark = read_watermark(spark, location)
-    run_id = new_run_id()
-    load_all_silver(spark, root, location, run_id, upto=newest, after=watermark)
-    changes = apply_incremental(spark, root, location, watermark, run_id)
-    save_watermark(spark, location, newest)
-    return changes
-
-
-def apply_incremental(spark: SparkSession, root: str, location: str, watermark, run_id: str) -> DataFrame:
-    """Refresh Gold from the Silver changes logged past ``watermark``.
-
-    The Silver merges of the run must already be done; the caller advances the
-    watermark afterwards. Returns the run's feed counts per table and operation.
-    """
-    store = SilverStore(spark, root, location)
-    changed_at = ntz_literal(utc_now())
-    out: list[DataFrame] = []
-
-    orders = union_distinct_keys(
-        *[_changed_keys(spark, location, t, watermark, ["order_id"]) for t in ("orders", "order_items", "payments", "reviews")],
-        keys=["order_id"],
-    )
-    orders_path = f"{location}/_staging/{run_id}/affected-orders"
-    orders.write.mode("overwrite").parquet(orders_path)
-    orders = spark.read.parquet(orders_path)
-
-    def only(name: str) -> DataFrame:
-        return store.current(name).join(orders, "order_id", "left_semi")
-
-    # Sales: the affected orders' rows, then every purchase date they left or entered.
-    old_dates = read_table(spark, f"{location}/fact_sales").join(orders, "order_id", "left_semi").select("purchase_date")
-    dates_path = f"{location}/_staging/{run_id}/dates-before"
-    old_dates.distinct().write.mode("overwrite").parquet(dates_path)
-    sales = gold.fact_sales(only("orders"), only("order_items"), store.current("shipment").join(orders, "order_id", "left_semi"), only("reviews"))
-    out.append(_replace(spark, location, "fact_sales", sales, orders, ["order_id"], run_id, changed_at))
-    facts = read_table(spark, f"{location}/fact_sales").drop(BUCKET)
-    dates = facts.join(orders, "order_id", "left_semi").select("purchase_date").unionByName(spark.read.parquet(dates_path)).distinct()
-    daily = gold.fact_sales_daily(facts.join(dates, key_condition(facts, dates, ["purchase_date"], null_safe=True), "left_semi"))
-    out.append(_replace(spark, location, "fact_sales_daily", daily, dates, ["purchase_date"], run_id, changed_at))
-    payments = gold.fact_payments(only("orders"), only("payments"))
-    out.append(_replace(spark, location, "fact_payments", payments, orders, ["order_id"], run_id, changed_at))
-
-    # Dimensions: changed keys, rebuilt from their current rows (deleted ones drop out).
-    for name, table, key in (("dim_customer", "customers", "customer_id"), ("dim_product", "products", "product_id"), ("dim_seller", "sellers", "seller_id")):
-        keys = _changed_keys(spark, location, table, watermark, [key]).distinct()
-        rows = getattr(gold, name)(store.current(table).join(keys, key, "left_semi"))
-        guard_unique(rows, [key], name)
-        out.append(_replace(spark, location, name, rows, keys, [key], run_id, changed_at))
-
-    return functools.reduce(DataFrame.unionByName, out)
-
-
-def run_daily(spark: SparkSession, root: str, location: str, strict_inventory_status: bool = True) -> DataFrame:
-    """One daily run end to end: Silver, Silver rules, Gold, Gold rules, watermark.
-
-    Each rule suite writes its dated report under ``location`` and then stops the
-    run on a blocking failure (Silver: CRITICAL; Gold: CRITICAL or ERROR), so a
-    failed check never lets the watermark move past data it did not accept. The
-    first run is a full build; later runs merge the landings past the watermark.
-    """
-    from emporium.plans import checks
-
-    watermark = read_watermark(spark, location)
-    run_id = new_run_id()
-    # Fixed before anything is read: what lands during the run is left to the next one.
-    new_mark = newest_landing(spark, root, after=watermark) or watermark
-    load_all_silver(spark, root, location, run_id, upto=new_mark, after=watermark)
-    store = SilverStore(spark, root, location)
-    checks.validate_silver(spark, store, f"{location}/_reports/silver")
-    if watermark is None:
-        publish_all(spark, store, location, run_id, strict_inventory_status)
-    tables = {name: read_table(spark, f"{location}/{name}").drop(BUCKET) for name in checks.gold_tables_names()}
-    if watermark is not None:
-        apply_incremental(spark, root, location, watermark, run_id)
-        tables = {name: read_table(spark, f"{location}/{name}").drop(BUCKET) for name in checks.gold_tables_names()}
-    checks.validate_gold(spark, tables, f"{location}/_reports/gold")
-    save_watermark(spark, location, new_mark)
-    return _summary(spark, location)

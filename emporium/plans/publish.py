@@ -13,6 +13,7 @@ from emporium.functions.buckets import bucket_of
 from emporium.operators import storage
 from emporium.operators.change_feed import diff, diff_groups, stamp, write_feed
 from emporium.operators.keyed_table import BUCKET, KeyedTable, MergeResult
+from emporium.plans.gold import status_conflicts
 from emporium.plans.silver import cleanse, distinct_points
 from emporium.plans.specs import TableSpec, column_type
 from emporium.sources.landed import read_table
@@ -77,6 +78,14 @@ def load_silver(
     )
 
 
+def report_status_conflicts(spark: SparkSession, inventory: DataFrame, location: str, strict: bool = False) -> None:
+    """Writes the stock groups whose rows disagree on status; if ``strict``, raises when there are any."""
+    path = f"{location}/_reports/stock_status_conflicts"
+    status_conflicts(inventory).write.mode("overwrite").parquet(path)
+    if strict and not spark.read.parquet(path).isEmpty():
+        raise ValueError("inventory_summary: a warehouse and product group has more than one inventory_status")
+
+
 @dataclass
 class GoldTarget:
     """Where and how one Gold table is written."""

@@ -1,26 +1,20 @@
--- Orders touched after a watermark 90 days before the newest order landing.
-WITH w AS (SELECT max(extracted_at) - INTERVAL 90 DAY AS w FROM shop_orders),
-parsed AS (
-    SELECT *, greatest(
-        CASE WHEN regexp_full_match(trim(shipped_timestamp, ' '), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN TRY_CAST(trim(shipped_timestamp, ' ') AS TIMESTAMP) END,
-        CASE WHEN regexp_full_match(trim(delivered_timestamp, ' '), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN TRY_CAST(trim(delivered_timestamp, ' ') AS TIMESTAMP) END
-    ) AS t FROM shipments
-), files AS (
-    SELECT source_file FROM parsed GROUP BY source_file HAVING max(t) > (SELECT w FROM w)
+-- Orders touched since September 2018, through extracts or through shipment files that landed since.
+WITH files AS (
+    SELECT source_file FROM file_landings GROUP BY source_file HAVING max(landed_at) > TIMESTAMP '2018-09-01'
 ), changed AS (
     SELECT * FROM shipments WHERE source_file IN (SELECT source_file FROM files)
 ), previous AS (
     SELECT order_id FROM (
-        SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY source_file DESC) AS rn
+        SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY source_file DESC, order_id NULLS FIRST) AS rn
         FROM shipments
         WHERE source_file NOT IN (SELECT source_file FROM files)
           AND shipment_id IN (SELECT shipment_id FROM changed)
     ) WHERE rn = 1
 ), ids AS (
-    SELECT order_id FROM shop_orders WHERE extracted_at > (SELECT w FROM w)
-    UNION SELECT order_id FROM order_lines WHERE extracted_at > (SELECT w FROM w)
-    UNION SELECT order_id FROM order_payments WHERE extracted_at > (SELECT w FROM w)
-    UNION SELECT order_id FROM order_reviews WHERE extracted_at > (SELECT w FROM w)
+    SELECT order_id FROM shop_orders WHERE extracted_at > TIMESTAMP '2018-09-01'
+    UNION SELECT order_id FROM order_lines WHERE extracted_at > TIMESTAMP '2018-09-01'
+    UNION SELECT order_id FROM order_payments WHERE extracted_at > TIMESTAMP '2018-09-01'
+    UNION SELECT order_id FROM order_reviews WHERE extracted_at > TIMESTAMP '2018-09-01'
     UNION SELECT order_id FROM changed
     UNION SELECT order_id FROM previous
 )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from emporium.plans import analytics, changes, checks, incremental, jobs, landing, operator_jobs, pipeline
+from emporium.plans import analytics, changes, checks, daily, incremental, jobs, landing, operator_jobs, pipeline
 from emporium.plans.expected_sql import expected_sql
 from helpers import assert_same
 
@@ -74,10 +74,13 @@ JOBS = {
     "land_database_extracts": landing.land_database_extracts,
     "build_gold_full": pipeline.build_gold_full,
     "conform_types": checks.conform_types,
-    "silver_upsert": incremental.silver_upsert,
+    "silver_upsert": daily.silver_upsert,
     "refresh_inventory_summary": incremental.refresh_inventory_summary,
     "refresh_shipment_snapshot": incremental.refresh_shipment_snapshot,
-    "refresh_sales_daily": incremental.refresh_sales_daily,
+    "refresh_sales_daily": daily.refresh_sales_daily,
+    "refresh_fact_payments": daily.refresh_fact_payments,
+    "customer_history": jobs.customer_history,
+    "export_change_manifest": changes.export_change_manifest,
 }
 
 
@@ -92,6 +95,7 @@ ODD = [
     "fact_sales_daily", "fact_shipment_delivery", "check_range", "check_length",
     "parse_timestamps", "change_manifest", "gold_change_feed", "cascade_deletes",
     "refresh_inventory_summary", "refresh_sales_daily", "refresh_shipment_snapshot", "silver_upsert",
+    "refresh_fact_payments", "customer_history", "export_change_manifest", "affected_orders", "inventory_summary", "build_gold_full",
 ]
 
 
@@ -100,7 +104,7 @@ def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
     assert_same(JOBS[name](spark, odd), odd, expected_sql(name), name)
 
 
-def test_inventory_summary_stops_when_a_group_disagrees_on_status(spark, odd):
+def test_strict_inventory_summary_stops_when_a_group_disagrees_on_status(spark, odd):
     # The odd tables hold a warehouse and product pair whose current rows disagree.
     with pytest.raises(ValueError, match="more than one inventory_status"):
-        jobs.inventory_summary(spark, odd)
+        jobs.inventory_summary(spark, odd, strict=True)

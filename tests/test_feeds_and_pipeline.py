@@ -1,12 +1,8 @@
-"""Change feeds replay to the table they describe; incremental Gold equals a full build."""
+"""Change feeds replay to the table they describe."""
 
 from pyspark.sql import functions as F
 
 from emporium.operators.change_feed import apply_feed, diff
-from emporium.plans import pipeline
-from emporium.plans.model import ShopModel
-from emporium.session import new_location
-from emporium.sources.landed import read_table
 from helpers import spark_rows
 
 
@@ -22,26 +18,6 @@ def test_diff_and_apply_round_trip(spark):
     assert spark_rows(replica) == spark_rows(after)
 
 
-import pytest
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_incremental_gold_equals_full_build(spark, scale):
-    import os
-
-    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    location = new_location(spark, "gold-check")
-    # The odd tables hold a status conflict; the check here is about incremental equality.
-    pipeline.refresh_gold_incremental(spark, root, location=location, strict_inventory_status=False)
-    model = ShopModel(spark, root)
-    for name in ("dim_customer", "dim_product", "dim_seller", "fact_sales", "fact_payments", "fact_sales_daily"):
-        want = getattr(model, name)()
-        got = read_table(spark, f"{location}/{name}").select(*want.columns)
-        assert spark_rows(got) == spark_rows(want), name
-    feed = spark.read.parquet(f"{location}/_feed/fact_sales_daily")
-    assert set(feed.columns) >= {"operation", "pipeline_run_id", "changed_at"}
-
-
 def test_group_diff_compares_rows_of_a_key_as_a_set(spark):
     from emporium.operators.change_feed import diff_groups
 
