@@ -87,6 +87,15 @@ def orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None,
     return child.join(p, same, "left_anti")
 
 
+def count_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """How many child rows have no parent, as ``violations``, for each state told apart by ``by``.
+
+    Rows are counted per key before they move, so a key with very many rows is looked up once.
+    """
+    keys = child.groupBy(*by, fk).agg(F.count(F.lit(1)).alias("__rows"))
+    return orphans(keys, parent, fk, pk, by).groupBy(*by).agg(F.coalesce(F.sum("__rows"), F.lit(0)).alias("violations"))
+
+
 # Rules.
 
 
@@ -251,9 +260,11 @@ def write_report(report: DataFrame, folder: str, run_date: _dt.date) -> str | No
     is bounded by the rule count, not by the data.
     """
     path = f"{folder.rstrip('/')}/report_date={run_date.isoformat()}"
-    if report.limit(1).count() == 0:
+    # One row per rule: gathered once, so that the rules aren't evaluated for the check and again for the file.
+    rows = report.collect()
+    if not rows:
         return None
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    report.sparkSession.createDataFrame(rows, report.schema).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return path
 
 

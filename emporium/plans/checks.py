@@ -110,8 +110,8 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     """Live order lines whose product or seller is not a live current product or seller."""
     m = ShopModel(spark, root)
     lines = live(m.current("order_items"))
-    prod = Q.orphans(lines, live(m.current("products")), "product_id").agg(F.count(F.lit(1)).alias("violations"))
-    sell = Q.orphans(lines, live(m.current("sellers")), "seller_id").agg(F.count(F.lit(1)).alias("violations"))
+    prod = Q.count_orphans(lines, live(m.current("products")), "product_id")
+    sell = Q.count_orphans(lines, live(m.current("sellers")), "seller_id")
     return prod.select(F.lit("product").alias("rule"), "violations").unionByName(
         sell.select(F.lit("seller").alias("rule"), "violations")
     )

@@ -28,7 +28,7 @@ from emporium.operators import storage
 from emporium.operators.change_feed import apply_feed
 from emporium.operators.keyed_table import BUCKET, LANDED
 from emporium.operators.keys import key_condition
-from emporium.operators.quality import report_rows
+from emporium.operators.quality import GOLD_BLOCKING, SILVER_BLOCKING, quality_gate, report_rows
 from emporium.operators.partitioned_table import replace_groups
 from emporium.operators.run_history import (
     NEVER, RUN, STATE, STEP, UNTIL, at_runs, at_steps, change_feed, key_operations, ranked_by_run, steps, touched, versions,
@@ -103,9 +103,10 @@ class DailyRuns:
         last: _dt.date | None = None,
         tables: Sequence[str] = tuple(GOLD_TARGETS),
         current: Sequence[str] = tuple(CURRENT),
+        enforce: bool = False,
     ):
         """``tables`` are the Gold tables to maintain, and ``current`` the current-state tables they need."""
-        self.spark, self.location, self.tables, self.current = spark, location, tables, current
+        self.spark, self.location, self.tables, self.current, self.enforce = spark, location, tables, current, enforce
         state = storage.read_text(spark, f"{location}/{WATERMARK}")
         self.done = _dt.date.fromisoformat(json.loads(state)["run_day"]) if state else None
         self.landed = landed_by_run(spark, root, first)
@@ -119,17 +120,25 @@ class DailyRuns:
         days = functools.reduce(DataFrame.unionByName, [rows.select(RUN, "_landed_at") for rows in self.landed.values()])
         # One row per day.
         found = days.groupBy(RUN).agg(F.max("_landed_at").alias("newest")).orderBy(RUN).collect()
+        # A pass is named by its first day, so that a repeated one replaces what it had written.
+        self.pass_id = found[0][RUN].isoformat() if found else ""
+        begun = storage.read_text(spark, self._work("feeds.done")) if found else None
+        if begun:
+            # A pass that had begun to change tables is finished as it was, whatever landed since.
+            begun = _dt.date.fromisoformat(begun)
+            found = [r for r in found if r[RUN] <= begun]
+            self.landed = {name: rows.where(F.col(RUN) <= F.lit(begun)) for name, rows in self.landed.items()}
+        self.resumed = begun is not None
         self.days = [r[RUN] for r in found]
         self.newest = max((r["newest"] for r in found if r["newest"]), default=None)
-        self.pass_id = f"{self.days[0]}_{self.days[-1]}" if self.days else ""
         self.states: dict[str, DataFrame] = {}
 
     def run(self) -> None:
         if not self.days:
             return
-        if not storage.exists(self.spark, self._work("feeds.done")):
+        if not self.resumed:
             self._write_changes()
-            storage.write_text(self.spark, self._work("feeds.done"), self.pass_id)
+            storage.write_text(self.spark, self._work("feeds.done"), self.days[-1].isoformat())
         self._merge_current_tables()
         side_by_side([functools.partial(self._update_gold, name) for name in self.tables])
         saved = {"run_day": self.days[-1].isoformat(), "watermark": self.newest.isoformat() if self.newest else None}
@@ -274,7 +283,11 @@ class DailyRuns:
             self._write_reports(full)
 
     def _write_reports(self, full: dict[str, DataFrame]) -> None:
-        """Both quality reports and the stock groups that disagree on a status, for every run; none stops it."""
+        """Both quality reports and the stock groups that disagree on a status, for every run.
+
+        They stop nothing, unless rules are enforced: then a failed blocking rule stops the pass
+        here, before any table has changed.
+        """
         # One row per run.
         runs = self.spark.createDataFrame([(d,) for d in self.days], f"{RUN} date")
         now = utc_now()
@@ -282,17 +295,20 @@ class DailyRuns:
         def current(name: str) -> DataFrame:
             return at_runs(full[name], self.days)
 
-        def write(results: DataFrame, job: str) -> None:
+        def write(results: DataFrame, job: str, blocking: Sequence[str]) -> None:
             report = report_rows(results, "shop", job, now, by=[RUN])
             writer = report.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
             writer.partitionBy(RUN).csv(f"{self.location}/_reports/{job}")
+            if self.enforce:
+                written = self.spark.read.option("header", True).csv(f"{self.location}/_reports/{job}")
+                quality_gate(written.where(F.col(RUN).isin(self.days)), blocking)
 
         def gold_report() -> None:
             tables = {name: at_runs(self._with_stored(name), self.days) for name in gold_tables_names()}
-            write(run_gold_suite(self.spark, tables, states=runs), "validate_gold")
+            write(run_gold_suite(self.spark, tables, states=runs), "validate_gold", GOLD_BLOCKING)
 
         side_by_side([
-            lambda: write(run_silver_suite(self.spark, current, runs), "validate_silver"),
+            lambda: write(run_silver_suite(self.spark, current, runs), "validate_silver", SILVER_BLOCKING),
             gold_report,
             lambda: self._append(gold.status_conflicts(current("inventory"), by=[RUN]), "_reports/stock_status_conflicts"),
         ])
@@ -363,12 +379,19 @@ def run_log(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, f"{location}/_log").select(RUN, "table_name", "inserted", "updated", "deleted", "total_rows")
 
 
-def run_pending(spark: SparkSession, root: str, location: str, first: _dt.date, last: _dt.date | None = None) -> DataFrame:
+def run_pending(
+    spark: SparkSession, root: str, location: str, first: _dt.date, last: _dt.date | None = None, enforce: bool = False
+) -> DataFrame:
     """Does every pending run (up to ``last``, if given) and returns the log of all runs so far.
 
-    ``first`` is the day of the very first run, which takes all that landed up to then.
+    ``first`` is the day of the very first run, which takes all that landed up to then. With
+    ``enforce`` a failed CRITICAL rule (in Gold also ERROR) stops the pass after its reports
+    are written and before any table changes.
     """
-    DailyRuns(spark, root, location, first, last).run()
+    runs = DailyRuns(spark, root, location, first, last, enforce=enforce)
+    runs.run()
+    if runs.resumed:
+        DailyRuns(spark, root, location, first, last, enforce=enforce).run()
     return run_log(spark, location)
 
 

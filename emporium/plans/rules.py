@@ -297,8 +297,8 @@ def run_gold_suite(
         ("fact_payments", "order_id", "fact_sales", "order_id", "fact_payments.order_id.has_sales_lines"),
     ]
     for child, fk, parent, pk, name in fks:
-        n = Q.orphans(tables[child], tables[parent], fk, pk, by).groupBy(*by).agg(F.count(F.lit(1)).cast("string").alias("actual"))
-        parts.append(n.select(*by, F.lit(name).alias("validation_name"), "actual"))
+        n = Q.count_orphans(tables[child], tables[parent], fk, pk, by)
+        parts.append(n.select(*by, F.lit(name).alias("validation_name"), F.col("violations").cast("string").alias("actual")))
     actual = parts[0]
     for p in parts[1:]:
         actual = actual.unionByName(p)

@@ -66,7 +66,7 @@ CSV_READ_OPTIONS = CSV_OPTIONS | {"emptyValue": EMPTY_MARK}
 CSV_WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": '""'}
 
 
-def read_csv_files(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
+def read_csv_files(spark: SparkSession, pattern: str | list[str], schema: StructType) -> DataFrame:
     """Every CSV file matching ``pattern`` with the declared types, plus ``source_file``.
 
     Malformed rows do not stop the read: they land in ``_corrupt_record`` so the
@@ -84,7 +84,7 @@ def read_csv_files(spark: SparkSession, pattern: str, schema: StructType) -> Dat
 
 def ingest_csv(
     spark: SparkSession,
-    pattern: str,
+    pattern: str | list[str],
     schema: StructType,
     out_root: str,
     fail_on_error: bool = True,
@@ -136,6 +136,25 @@ def advance_ledger(ledger: DataFrame, ingested: DataFrame) -> DataFrame:
     return kept.select("file_name", "sha256").unionByName(ingested.select("file_name", "sha256"))
 
 
+def ingest_changed(
+    spark: SparkSession, folders: Mapping[str, StructType], ledger: DataFrame, out_root: str
+) -> tuple[DataFrame, DataFrame]:
+    """Ingests the new and changed CSV files of each folder, whose files have the given columns.
+
+    Returns those files with the reason, and the ledger with them. A file that fails raises, so
+    that the caller keeps the old ledger and all of them are taken up again next time.
+    """
+    todo = []
+    for folder, schema in folders.items():
+        # One row per changed file.
+        found = changed_files(file_digests(spark, f"{folder}/*.csv"), ledger).collect()
+        if found:
+            ingest_csv(spark, [f"{folder}/{r['file_name']}" for r in found], schema, f"{out_root}/{folder.rstrip('/').rsplit('/', 1)[-1]}")
+        todo.extend(found)
+    ingested = spark.createDataFrame(todo, "file_name string, sha256 string, reason string")
+    return ingested, advance_ledger(ledger, ingested)
+
+
 def schema_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, data_type) of each table, read from its schema (no data scanned)."""
     rows = [(name, f.name, f.dataType.simpleString()) for name, df in tables.items() for f in df.schema.fields]

@@ -81,3 +81,24 @@ def test_two_passes_do_what_one_does_and_a_third_does_nothing(spark, shop):
         once = read_table(spark, f"{location}/{name}")
         assert spark_rows(read_table(spark, f"{other}/{name}").select(*once.columns)) == spark_rows(once), name
     assert spark_rows(daily.run_pending(spark, root, other, FIRST)) == want
+
+
+def test_a_pass_that_broke_off_is_finished_before_newer_days(spark, small, monkeypatch):
+    location = new_location(spark, "daily-broken")
+    update = daily.DailyRuns._update_gold
+
+    def broken(self, name):
+        if name == "fact_sales":
+            raise OSError("the store went away")
+        update(self, name)
+
+    monkeypatch.setattr(daily.DailyRuns, "_update_gold", broken)
+    with pytest.raises(OSError):
+        daily.run_pending(spark, small, location, FIRST, last=FIRST)
+    monkeypatch.undo()
+    log = daily.run_pending(spark, small, location, FIRST, last=dt.date(2018, 9, 20))
+    runs = daily.DailyRuns(spark, small, location, FIRST, last=dt.date(2018, 9, 20))
+    assert runs.days == [] and log.select("run_day").distinct().count() > 1
+    for name in GOLD_TARGETS:
+        want = replica(spark, location, name, dt.date(2100, 1, 1))
+        assert spark_rows(read_table(spark, f"{location}/{name}").select(*want.columns)) == spark_rows(want), name

@@ -47,6 +47,23 @@ def test_ledger_skips_same_name_and_digest(spark):
     assert after == known
 
 
+def test_changed_files_enter_the_ledger_once_all_are_ingested(spark):
+    base = new_location(spark, "changed-test").replace("file:", "")
+    _write(f"{base}/stock", "a.csv", "id,qty\na,1\n")
+    _write(f"{base}/stock", "b.csv", "id,qty\nb,2\n")
+    known = files.file_digests(spark, f"{base}/stock/a.csv")
+    todo, ledger = files.ingest_changed(spark, {f"{base}/stock": SCHEMA}, known, f"{base}/out")
+    assert [(r["file_name"], r["reason"]) for r in todo.collect()] == [("b.csv", "new")]
+    assert [r["id"] for r in spark.read.parquet(f"{base}/out/stock").collect()] == ["b"]
+    assert {r["file_name"] for r in ledger.collect()} == {"a.csv", "b.csv"}
+    again, _ = files.ingest_changed(spark, {f"{base}/stock": SCHEMA}, ledger, f"{base}/out")
+    assert again.count() == 0
+    # Made up for the test: a quantity that is not a number.
+    _write(f"{base}/stock", "c.csv", "id,qty\nc,some\n")
+    with pytest.raises(ValueError, match="c.csv"):
+        files.ingest_changed(spark, {f"{base}/stock": SCHEMA}, ledger, f"{base}/out")
+
+
 def test_empty_strings_and_nulls_survive_csv(spark, tmp_path):
     rows = spark.createDataFrame([("a", ""), ("b", None), ("c", ' "x", y ')], "k string, v string")
     rows.coalesce(1).write.options(**files.CSV_WRITE_OPTIONS).csv(str(tmp_path / "out"))

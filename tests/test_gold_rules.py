@@ -115,7 +115,7 @@ def test_table_rules_fail_on_planted_faults(spark):
     import os
 
     model = Planted(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
-    res = {r["validation_name"]: r["status"] for r in run_silver_suite(spark, model).collect()}
+    res = {r["validation_name"]: r["status"] for r in run_silver_suite(spark, model.current).collect()}
     assert len(res) == 130
     assert res["customers.unique_customer_id"] == "FAIL"
     assert res["customers.customer_state.allowed_values"] == "FAIL"
@@ -123,17 +123,16 @@ def test_table_rules_fail_on_planted_faults(spark):
 
 
 def test_daily_run_stops_after_writing_the_report(spark, small):
-    # The landed customers hold NULL cities, a CRITICAL Silver rule: the run must stop
-    # at the Silver gate, after its report is on disk and before any Gold table exists.
-    import os
-
-    from emporium.plans import pipeline
+    # The landed customers hold NULL cities, a CRITICAL Silver rule: an enforced run must stop
+    # after its report is on disk and before any table exists.
+    from emporium.operators import storage
+    from emporium.plans import daily
     from emporium.session import new_location
 
     location = new_location(spark, "daily")
     with pytest.raises(Q.QualityGateError):
-        pipeline.run_daily(spark, small, location)
-    reports = spark.read.option("header", True).csv(f"{location}/_reports/silver")
+        daily.run_pending(spark, small, location, daily.FIRST_RUN, last=daily.FIRST_RUN, enforce=True)
+    reports = spark.read.option("header", True).csv(f"{location}/_reports/validate_silver")
     assert reports.count() == 130
-    assert not os.path.exists(f"{location}/fact_sales".replace("file:", ""))
-    assert pipeline.read_watermark(spark, location) is None
+    assert not storage.exists(spark, f"{location}/fact_sales") and not storage.exists(spark, f"{location}/customers")
+    assert not storage.exists(spark, f"{location}/{daily.WATERMARK}")
