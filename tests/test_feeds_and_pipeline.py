@@ -1,8 +1,12 @@
 """Change feeds replay to the table they describe."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from emporium.operators.change_feed import apply_feed, diff
+from emporium.plans.incremental import snapshot_history
+from emporium.sources.api_pages import PAGE_SCHEMA
 from helpers import spark_rows
 
 
@@ -35,3 +39,10 @@ def test_a_replica_keeps_every_row_of_a_key(spark):
     )
     replica = apply_feed(None, feed, ["k"], F.col("run_ordinal").desc())
     assert sorted((r["k"], r["ship"]) for r in replica.collect()) == [("a", "s1"), ("a", "s2")]
+
+
+def test_a_carrier_without_tracking_numbers_has_snapshots(spark):
+    entry = ("V1", None, "Slow Post", "in_transit", "2018-01-09", "2018-01-01T10:00:00Z", [])
+    pages = spark.createDataFrame([("p1", dt.datetime(2018, 1, 1), (1, 0), [entry]), ("p2", dt.datetime(2018, 1, 9), (0, 9), None)], PAGE_SCHEMA)
+    got = sorted(tuple(r) for r in snapshot_history(pages).collect())
+    assert got == [(dt.date(2018, 1, 1), "Slow Post", 0, 0), (dt.date(2018, 1, 9), "Slow Post", 0, 1)]

@@ -1,5 +1,6 @@
 """File ingestion: a bad file is reported and fails the job only after the good ones land."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from emporium.session import new_location
 from emporium.sources import files
+from emporium.sources.extracts import land_tables
 
 SCHEMA = StructType([StructField("id", StringType()), StructField("qty", LongType())])
 
@@ -69,3 +71,19 @@ def test_empty_strings_and_nulls_survive_csv(spark, tmp_path):
     rows.coalesce(1).write.options(**files.CSV_WRITE_OPTIONS).csv(str(tmp_path / "out"))
     back = files.read_csv_files(spark, str(tmp_path / "out"), rows.schema)
     assert {r["k"]: r["v"] for r in back.collect()} == {"a": "", "b": None, "c": ' "x", y '}
+
+
+def test_a_second_extract_lands_only_newer_rows(spark):
+    base = new_location(spark, "extracts")
+    rows = [(1, dt.datetime(2018, 1, 1)), (2, None), (3, dt.datetime(2018, 1, 5))]
+    source = spark.createDataFrame(rows, "id long, updated_at timestamp_ntz")
+
+    def land(table):
+        path = land_tables(spark, {"orders": table}, {"orders": "updated_at"}, f"{base}/landed", f"{base}/state.json")["orders"]
+        return path and sorted(r["id"] for r in spark.read.parquet(path).collect())
+
+    assert land(source) == [1, 2, 3]
+    assert land(source) is None
+    newer = source.unionByName(spark.createDataFrame([(1, dt.datetime(2018, 1, 9))], source.schema))
+    assert land(newer) == [1]
+    assert land(newer) is None
