@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.ordering import small
@@ -30,9 +30,10 @@ LENGTH = 200
 ANCHOR = 64
 #: Groups with more different surroundings are compared window by window across the cluster.
 MOST_IN_TASK = 20_000
-#: Per-document lists, under a kilobyte each on average, are broadcast to the texts up to so many documents.
-MOST_BROADCAST = 300_000
+#: Lists of places in documents are broadcast to the texts up to so many bytes in all; larger ones are joined by shuffling.
+MOST_BROADCAST = 64 << 20
 SPANS = "_id long, begin int, end int"
+RUNS = "_id long, begins array<int>, ends array<int>"
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH, text: str = "text", ident: str = "doc_id", most_in_task: int = MOST_IN_TASK) -> DataFrame:
@@ -51,59 +52,84 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, text: str = "text
     return light.join(grouped, "_id", "left").select("_id", "_text", "begins", "ends").mapInArrow(_cut, schema)
 
 
-def cut_texts(documents: DataFrame, length: int = LENGTH, text: str = "text", ident: str = "doc_id") -> DataFrame:
-    """The documents, all columns kept, with repeated passages cut from their texts as remove_repeats does."""
+def cut_texts(documents: DataFrame, length: int = LENGTH, text: str = "text", ident: str = "doc_id", keep_first: bool = False) -> DataFrame:
+    """The documents, all columns kept, with repeated passages cut from their texts as remove_repeats does.
+
+    With ``keep_first`` each repeated string stays where it occurs first, by ident and then
+    by place, so no passage is lost to the corpus. Of a text that repeats itself without
+    a break, one round remains. Rows that share an ident keep what only they repeat.
+    """
     light = documents.select(F.col(ident).cast("long").alias("_id"), F.col(text).cast("string").alias("_text"))
-    grouped = spans_by_document(light, length, MOST_IN_TASK).withColumnRenamed("_id", "_span_id")
+    grouped = spans_by_document(light, length, MOST_IN_TASK, keep_first)
     at, width = documents.columns.index(text), len(documents.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in in_parts(batch)):
             texts = [
-                t if not b else remaining((t or "").encode(), merged(b, e)).decode("utf-8", "ignore")
+                t if not b else remaining((t or "").encode(), list(zip(b, e))).decode("utf-8", "ignore")
                 for t, b, e in zip(*(part.column(i).to_pylist() for i in (at, width, width + 1)))
             ]
             columns = [*part.columns[:at], pa.array(texts, pa.string()), *part.columns[at + 1 : width]]
             yield pa.RecordBatch.from_arrays(columns, part.schema.names[:width])
 
-    joined = documents.join(grouped, F.col(ident) == F.col("_span_id"), "left").drop("_span_id")
+    unused = "_" * max(map(len, documents.columns))  # longer than any column's name with what follows
+    grouped = grouped.toDF(*[f"{unused}{c}" for c in grouped.columns])
+    joined = documents.join(grouped, documents[ident] == grouped[f"{unused}_id"], "left").drop(f"{unused}_id")
     return joined.mapInArrow(cut, documents.schema)
 
 
-def spans_by_document(light: DataFrame, length: int, most_in_task: int) -> DataFrame:
-    """One row for each document with repeated bytes: lists of where they begin and end."""
+def spans_by_document(light: DataFrame, length: int, most_in_task: int, keep_first: bool = False) -> DataFrame:
+    """One row for each document with repeated bytes: lists of where their maximal runs begin and end."""
     made: list[str] = []
-    spans = repeated_spans(light, length, most_in_task, made)
+    spans = repeated_spans(light, length, most_in_task, made, keep_first)
     grouped = spans.groupBy("_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
-    grouped = small(_stored(grouped, "repeated-spans", []), MOST_BROADCAST)
+    grouped = _small_lists(_stored(grouped.mapInArrow(_runs, RUNS), "repeated-spans", []), "begins", 8)
     for path in made:  # only the grouped spans are read from here on
         delete(light.sparkSession, path)
     return grouped
 
 
-def repeated_spans(light: DataFrame, length: int, most_in_task: int, made: list[str]) -> DataFrame:
+def _small_lists(frame: DataFrame, column: str, width: int) -> DataFrame:
+    """Marks a stored table of lists, ``width`` bytes for each entry of ``column``, for broadcast if it is small in all."""
+    size = frame.agg(F.sum(F.size(column) * F.lit(width) + 100)).first()[0] or 0
+    return F.broadcast(frame) if size <= MOST_BROADCAST else frame
+
+
+def repeated_spans(light: DataFrame, length: int, most_in_task: int, made: list[str], keep_first: bool = False) -> DataFrame:
     """Ranges of repeated bytes (_id, begin, end), which may overlap, from rows of ``_id`` and ``_text``.
 
     ``made`` receives the folders of the tables that the result reads.
     """
     reach = length - ANCHOR
     anchors = _stored(_anchors(light.where("_id is not null"), length), "anchors", made)
-    contexts = anchors.groupBy("key", "around").agg(F.count("*").alias("copies"), F.first("_id").alias("_id"), F.first("at").alias("at"))
+    # One anchor stands for all with the same surroundings; the first one if it is to stay.
+    stands = [F.min("_id"), F.min_by("at", place(F.col("at")))] if keep_first else [F.first("_id"), F.first("at")]
+    contexts = anchors.groupBy("key", "around").agg(F.count("*").alias("copies"), stands[0].alias("_id"), stands[1].alias("at"))
     contexts = _stored(contexts, "contexts", made)
     keys = contexts.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total")).where("total > 1")
-    copied = contexts.where("copies > 1").select("key", "around")
-    whole = anchors.join(copied, ["key", "around"]).select("_id", F.col("at") - F.col("before"), F.col("at") + ANCHOR + F.col("after"))
-    mixed_keys = keys.where("kinds > 1").select("key", "kinds")
-    open_ends = contexts.join(mixed_keys, "key").select("key", "kinds", "copies", "_id", "at")
-    places = open_ends.groupBy("_id").agg(F.collect_list(F.struct("at", "key", "kinds", "copies")).alias("places"))
-    around = light.join(small(_stored(places, "places", made), MOST_BROADCAST), "_id").mapInArrow(_surroundings(reach), SURROUNDINGS)
+    copied = contexts.where("copies > 1").select("key", "around", F.col("_id").alias("first_id"), F.col("at").alias("first_at"))
+    whole = anchors.join(copied, ["key", "around"])
+    if keep_first:
+        whole = whole.where("_id <> first_id or at <> first_at")
+    whole = whole.select("_id", F.col("at") - F.col("before"), F.col("at") + ANCHOR + F.col("after"))
+    crowded = keys.where("kinds > 1").select("key", (F.col("kinds") > most_in_task).alias("crowded"))
+    open_ends = contexts.join(crowded, "key").select("key", "crowded", "_id", "at")
+    # Lists side by side take a third of the memory of one list of structs.
+    places = open_ends.groupBy("_id").agg(*[F.collect_list(c).alias(f"{c}_list") for c in ("at", "key", "crowded")])
+    places = _small_lists(_stored(places, "places", made), "at_list", 13)
+    around = light.join(places, "_id").select("_text", "_id", "at_list", "key_list", "crowded_list").mapInArrow(_surroundings(reach), SURROUNDINGS)
     around = _stored(around, "surroundings", made)
-    few = around.where(F.col("kinds") <= most_in_task).repartition("key").sortWithinPartitions("key").mapInArrow(_extents(reach), SPANS)
-    many = _window_extents(around.where(F.col("kinds") > most_in_task), length)
+    few = around.where("not crowded").repartition("key").sortWithinPartitions("key", "_id", "at").mapInArrow(_extents(reach, keep_first), SPANS)
+    many = _window_extents(around.where("crowded"), length, keep_first)
     return whole.toDF("_id", "begin", "end").union(few).union(many)
 
 
-SURROUNDINGS = "key long, kinds long, copies long, _id long, at int, before int, after int, bytes binary"
+def place(at: Column) -> Column:
+    """A number that orders places in documents by ``_id``, then by ``at``."""
+    return F.col("_id").cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") + at
+
+
+SURROUNDINGS = "key long, crowded boolean, _id long, at int, before int, after int, bytes binary"
 
 
 def _stored(frame: DataFrame, label: str, made: list[str]) -> DataFrame:
@@ -176,21 +202,20 @@ def _surroundings(reach: int):
         for row in (part.to_pylist()[0] for batch in batches for part in in_parts(batch, 1)):
             text = (row["_text"] or "").encode()
             out = []
-            for p in row["places"]:
-                at = p["at"]
+            for at, key, crowded in zip(row["at_list"], row["key_list"], row["crowded_list"]):
                 if at + ANCHOR > len(text):
                     continue  # another row of the same ident
                 before, after = min(at, reach), min(len(text) - at - ANCHOR, reach)
                 around = bytes(reach - before) + text[at - before : at + ANCHOR + after] + bytes(reach - after)
-                out.append((p["key"], p["kinds"], p["copies"], row["_id"], at, before, after, around))
-            names = ("key", "kinds", "copies", "_id", "at", "before", "after", "bytes")
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 8, types)], names)
+                out.append((key, crowded, row["_id"], at, before, after, around))
+            names = ("key", "crowded", "_id", "at", "before", "after", "bytes")
+            types = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 7, types)], names)
 
     return cut
 
 
-def _extents(reach: int):
+def _extents(reach: int, keep_first: bool):
     """Spans that copies of each anchor's surroundings share, from rows sorted by key."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,15 +225,18 @@ def _extents(reach: int):
             keys = table["key"].to_numpy()
             cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
             held = table.slice(cut)
-            yield spans_of(table.slice(0, cut), reach)
+            yield spans_of(table.slice(0, cut), reach, keep_first)
         if held is not None:
-            yield spans_of(held, reach)
+            yield spans_of(held, reach, keep_first)
 
     return compare
 
 
-def spans_of(rows: pa.Table, reach: int) -> pa.RecordBatch:
-    """(_id, begin, end) of the repeated bytes around each anchor, all rows of a key included."""
+def spans_of(rows: pa.Table, reach: int, keep_first: bool = False) -> pa.RecordBatch:
+    """(_id, begin, end) of the repeated bytes around each anchor, all rows of a key included.
+
+    With ``keep_first`` the first row that holds a string keeps it.
+    """
     rows = rows.combine_chunks()
     many = len(rows)
     around = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8).reshape(many, 2 * reach + ANCHOR)
@@ -224,7 +252,8 @@ def spans_of(rows: pa.Table, reach: int) -> pa.RecordBatch:
         pairs = a[able] * (many + 1) + b[able]
         order = np.argsort(pairs, kind="stable")
         same = pairs[order][1:] == pairs[order][:-1]
-        again = able[order[np.append(False, same) | np.append(same, False)]] if len(able) else able
+        repeats = np.append(False, same) | (np.append(same, False) & (not keep_first))
+        again = able[order[repeats]] if len(able) else able
         left[again] = n
         right[again] = np.maximum(right[again], reach - n)
     found = np.flatnonzero(left >= 0)
@@ -232,18 +261,30 @@ def spans_of(rows: pa.Table, reach: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_id", "begin", "end"])
 
 
-def _window_extents(rows: DataFrame, length: int) -> DataFrame:
+def _window_extents(rows: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """The same spans for crowded anchors: each string around them is a key of its own, counted before it is shuffled."""
     reach = length - ANCHOR
     starts = F.sequence(F.greatest(reach - F.col("after"), F.lit(0)), F.col("before"))
     able = rows.where(F.col("before") + F.col("after") >= reach)
     string = F.expr(f"substring(bytes, {reach} - n + 1, {length})")
-    windows = able.select("_id", "at", "bytes", F.explode(starts).alias("n")).select("_id", "at", "n", F.xxhash64("n", string).alias("h"), F.hash(string).alias("g"))
-    again = windows.groupBy("h", "g").count().where("count > 1").select("h", "g")
-    return windows.join(again, ["h", "g"]).select("_id", (F.col("at") - F.col("n")).alias("begin"), (F.col("at") - F.col("n") + length).alias("end"))
+    windows = able.select("_id", "at", "bytes", F.explode(starts).alias("n"))
+    windows = windows.select("_id", (F.col("at") - F.col("n")).alias("begin"), F.xxhash64("n", string).alias("h"), F.hash(string).alias("g"))
+    again = windows.groupBy("h", "g").agg(F.count("*").alias("copies"), F.min(place(F.col("begin"))).alias("first")).where("copies > 1")
+    found = windows.join(again, ["h", "g"])
+    if keep_first:
+        found = found.where(place(F.col("begin")) > F.col("first"))
+    return found.select("_id", "begin", (F.col("begin") + length).alias("end"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins each document's overlapping ranges."""
+    for part in (part for batch in batches for part in in_parts(batch)):
+        runs = [merged(b, e) for b, e in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
+        lists = [pa.array([[run[side] for run in rs] for rs in runs], pa.list_(pa.int32())) for side in (0, 1)]
+        yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["_id", "begins", "ends"])
 
 
-def merged(begins: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+def merged(begins: list[int], ends: list[int]) -> list[tuple[int, int]]:
     """Maximal runs covered by the given ranges."""
     runs: list[tuple[int, int]] = []
     for begin, end in sorted(zip(begins, ends)):
@@ -265,7 +306,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for ident, text, b, e in zip(idents, texts, begins, ends):
             data = (text or "").encode()
-            runs = merged(b or [], e or [])
+            runs = list(zip(b or [], e or []))
             kept = remaining(data, runs)
             out.append((ident, len(data), len(data) - len(kept), len(runs), kept.decode("utf-8", "ignore"), hashlib.sha256(kept).hexdigest()))
         names = ["i", "n_bytes", "n_removed", "n_spans", "text", "kept_sha256"]

@@ -59,6 +59,34 @@ def test_cut_texts_keeps_other_columns(spark, documents):
     assert [rows[i]["text"] for i in (0, 3, 6, 9)] == [None, "a", "b", "c"] and rows[3]["source"] == "made"
 
 
+def first_copies(texts, length):
+    """Takes out every byte under a string that starts at an earlier place too."""
+    seen, out = set(), []
+    for data in [(t or "").encode() for t in texts]:
+        gone = np.zeros(len(data), bool)
+        for i in range(len(data) - length + 1):
+            gone[i : i + length] |= data[i : i + length] in seen
+            seen.add(data[i : i + length])
+        out.append(bytes(b for b, g in zip(data, gone) if not g).decode("utf-8", "ignore"))
+    return out
+
+
+@pytest.mark.parametrize("most_in_task", [20_000, 5])
+def test_first_copies_stay(spark, documents, monkeypatch, most_in_task):
+    monkeypatch.setattr("emporium.llm.suffix_dedup.MOST_IN_TASK", most_in_task)
+    texts = made_texts()
+    rows = {r["doc_id"]: r["text"] for r in cut_texts(documents(texts), keep_first=True).collect()}
+    assert [rows[3 * i] or "" for i in range(len(texts))] == first_copies(texts, 200)
+
+
+def test_lists_too_large_to_broadcast_and_clashing_columns(spark, documents, monkeypatch):
+    monkeypatch.setattr("emporium.llm.suffix_dedup.MOST_BROADCAST", 0)
+    passage = "".join(map(chr, range(200, 420)))
+    frame = documents(["a" + passage, passage + "b", None]).selectExpr("*", "'x' as _id", "1 as begins", "2 as at_list")
+    rows = {r["doc_id"]: r for r in cut_texts(frame, keep_first=True).collect()}
+    assert [rows[i]["text"] for i in (0, 3, 6)] == ["a" + passage, "b", None] and rows[3]["_id"] == "x" and rows[3]["begins"] == 1
+
+
 def test_sorting_matches_plain_order():
     rng = np.random.default_rng(2)
     strings = rng.integers(97, 99, (500, 60)).astype(np.uint8)
