@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Cuts passages of 200 bytes and more that occur again anywhere; documents keep the rest of their text."""
-    cut = suffix_dedup.cut_texts(documents, length=200)
+    """Leaves passages of 200 bytes and more only where they occur first; documents keep the rest of their text."""
+    cut = suffix_dedup.cut_texts(documents, length=200, keep_first=True)
     return cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(*documents.columns)
 
 
