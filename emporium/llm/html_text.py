@@ -9,6 +9,7 @@ the same part of the page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 SHORT_BLOCK = 70
 #: Share of stop words from which a block counts as running text.
 TEXT_STOP_WORDS = 0.2
+#: A page with a smaller share of stop words in its long blocks is in another language; there, length and links decide.
+KNOWN_LANGUAGE = 0.1
 #: Share of a block's characters inside links from which it counts as furniture.
 MOST_LINKED = 0.5
 
@@ -35,12 +38,13 @@ STOP_WORDS = frozenset(
 )
 
 #: Elements whose content is never part of an article.
-_FURNITURE = frozenset("nav footer aside form menu dialog button select fieldset figcaption".split())
+_FURNITURE = frozenset("nav footer aside form menu dialog button select fieldset".split())
 #: Elements whose content is no page text at all; it ends at their own end tag.
-_RAW = frozenset("script style noscript template textarea iframe svg title object canvas math".split())
+_RAW = frozenset("script style noscript template textarea iframe svg title object canvas".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var td th img input".split()
+    + "math mi mn mo mtext mrow msub msup msubsup mfrac msqrt mroot mover munder semantics".split()
 )
 #: Words in class, id and role attributes that mark page furniture.
 _MARKS = frozenset(
@@ -51,6 +55,9 @@ _MARKS = frozenset(
     subscribe subscription teaser toolbar widget
     """.split()
 )
+#: Parts of class names that say an element stands beside page furniture or has none.
+_BESIDE = frozenset("has no with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z](?:[^>]*+>|[^<>]*+\Z)""", re.S
 )
@@ -74,18 +81,35 @@ def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty for a null, empty or text-free page."""
     blocks = [(b, " ".join("".join(b.runs).split())) for b in page_blocks(html or "")]
     blocks = [(b, t) for b, t in blocks if t]
-    kept = resolve([(b.part, classify(b, t)) for b, t in blocks])
+    shares = [stop_words(t) for b, t in blocks if not b.furniture and len(t) >= SHORT_BLOCK and b.linked <= MOST_LINKED * len(t)]
+    known = sum(n for n, _ in shares) >= KNOWN_LANGUAGE * sum(n for _, n in shares)
+    labels = [classify(b, t, known) for b, t in blocks]
+    for i, (b, t) in enumerate(blocks):
+        # A single linked paragraph of an article may be text; several in a row are a list of links.
+        beside = [c for c, _ in (*blocks[max(i - 1, 0) : i], *blocks[i + 1 : i + 2]) if c.part == b.part]
+        if b.article and not b.furniture and labels[i] is False and not any(c.linked for c in beside):
+            labels[i] = None
+    kept = resolve([(b.part, label) for (b, _), label in zip(blocks, labels)])
     return "\n".join(t for (_, t), keep in zip(blocks, kept) if keep)
 
 
-def classify(block: Block, text: str) -> bool | None:
-    """True for article text, False for furniture, None where the block alone doesn't tell."""
+def stop_words(text: str) -> tuple[int, int]:
+    """How many of a text's words are stop words, and how many words it has."""
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def classify(block: Block, text: str, known: bool = True) -> bool | None:
+    """True for article text, False for furniture, None where the block alone doesn't tell.
+
+    ``known`` says whether the page is in a language whose stop words are listed.
+    """
     if block.furniture or block.linked > MOST_LINKED * len(text):
         return False
     if len(text) < SHORT_BLOCK:
         return None
-    words = _WORD.findall(text.lower())
-    if sum(w in STOP_WORDS for w in words) >= TEXT_STOP_WORDS * len(words):
+    found, words = stop_words(text)
+    if not known or found >= TEXT_STOP_WORDS * words:
         return True
     return None if block.article else False  # an article may hold tables and lists
 
@@ -112,6 +136,7 @@ def resolve(labels: list[tuple[int, bool | None]]) -> list[bool]:
 def page_blocks(html: str) -> Iterator[Block]:
     """Splits a page at its block elements."""
     stack: list[tuple[str, int, bool, str]] = []  # open elements: name, part, in an article, kind of furniture
+    opened: Counter[str] = Counter()  # how many of each name are in the stack
     part, article, furniture, parts, links, at = 0, False, "", 0, 0, 0
     block = Block(0, False, False)
     while at <= len(html):
@@ -136,21 +161,24 @@ def page_blocks(html: str) -> Iterator[Block]:
             block.runs.append(" ")
         elif name in ("td", "th"):
             block.runs.append(" ")
-        marked = not tag[1] and name not in ("html", "body") and _marked(tag[3])
-        if name in _VOID or (name in _INLINE and not marked and not (tag[1] and any(s[0] == name for s in stack))):
+        marked = not tag[1] and name not in ("html", "body", *_HEADINGS) and _marked(tag[3], article)
+        if name in _VOID or (name in _INLINE and not marked and not (tag[1] and opened[name])):
             continue
         yield block
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                _, part, article, furniture = stack[depth]
-                del stack[depth:]
+            if opened[name]:
+                closed = ""
+                while closed != name:
+                    closed, part, article, furniture = stack.pop()
+                    opened[closed] -= 1
                 links = links if links <= len(stack) + 1 else 0  # a link ends with the element it is in
         else:
             while stack and stack[-1][0] in ("p", "li", "dt", "dd") and (name == stack[-1][0] or stack[-1][0] == "p"):
-                _, part, article, furniture = stack.pop()
+                closed, part, article, furniture = stack.pop()
+                opened[closed] -= 1
                 links = links if links <= len(stack) + 1 else 0
             stack.append((name, part, article, furniture))
+            opened[name] += 1
             if name in ("article", "main") and furniture != "element":
                 parts, article, furniture = parts + 1, True, ""
                 part = parts
@@ -164,11 +192,15 @@ def page_blocks(html: str) -> Iterator[Block]:
     yield block
 
 
-def _marked(attributes: str) -> bool:
+def _marked(attributes: str, article: bool) -> bool:
+    """Whether a class, id or role names page furniture; inside an article only a whole name other than header does."""
     if "=" not in attributes:
         return False
-    named = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    return not _MARKS.isdisjoint(re.split(r"[^a-z]+", named))
+    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower().split()
+    if article:
+        return any(n in _MARKS and n != "header" for n in names)
+    parts = [re.split(r"[^a-z]+", n) for n in names]
+    return any(not _MARKS.isdisjoint(p) and _BESIDE.isdisjoint(p) for p in parts)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

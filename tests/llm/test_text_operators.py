@@ -1,7 +1,9 @@
 import random
+import time
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from emporium.llm.decontamination import RUNS, SEEDS, find_benchmark_passages
@@ -28,6 +30,34 @@ def test_links_end_with_their_element():
     assert text not in main_text(f'<body><p>{text[:80]}</p><a href="/x"><div>{text}</div></a>')
 
 
+PROSE = "The river was high in the morning and the boats that were tied to the pier had to be moved by hand."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<div class="content no-sidebar"><p>{PROSE}</p></div><div class="left-sidebar"><p>{PROSE}</p></div>', PROSE),
+        (f'<article><header class="entry-header"><h1>High water</h1></header><p>{PROSE}</p></article>', f"High water\n{PROSE}"),
+        (f'<article><h2 id="search-results">Found</h2><p>{PROSE}</p><div class="ad">Buy boats</div></article>', f"Found\n{PROSE}"),
+        (f'<article><section id="related-work"><p>{PROSE}</p></section></article>', PROSE),
+        (f"<article><p>{PROSE}</p><figure><img><figcaption>The pier</figcaption></figure></article>", f"{PROSE}\nThe pier"),
+        (f"<article><p>{PROSE}</p><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds</p></article>", f"{PROSE}\nSo a=2 holds"),
+        (f'<article><p>{PROSE}</p><p><a href="/x">See the tide tables</a></p><p>{PROSE}</p></article>', f"{PROSE}\nSee the tide tables\n{PROSE}"),
+        (f'<article><p>{PROSE}</p><ul><li><a href="/x">Tides</a></li><li><a href="/y">Boats</a></li></ul></article>', PROSE),
+        ("<body><nav>Меню</nav><p>" + "Утром вода в реке поднялась, и лодки у причала пришлось переставлять. " * 2 + "</p></body>", ("Утром вода в реке поднялась, и лодки у причала пришлось переставлять. " * 2).strip()),
+        ("<body><p>" + "朝には川の水位が上がり、桟橋の船を動かさなければならなかった。" * 3 + "</p></body>", "朝には川の水位が上がり、桟橋の船を動かさなければならなかった。" * 3),
+    ],
+)
+def test_articles_stay_whole(page, text):
+    assert main_text(page) == text
+
+
+def test_unclosed_elements_take_linear_time():
+    started = time.process_time()
+    main_text("<div>a</p></span></b>" * 40_000)
+    assert time.process_time() - started < 5
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, "<p>x y"), (2, None, "<p>x y")], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in extract_main_text(pages).collect()) == [0, 3, 3]
