@@ -8,7 +8,7 @@ word by word. Everything runs as Spark expressions, without Python workers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.ordering import settled, small
@@ -20,6 +20,10 @@ SEEDS = (2, 3)
 RUNS = {1: 1, 2: 2, 3: 3, 5: 3}
 #: Share of an item's words that must be equal at their places.
 SIMILARITY = 0.8
+#: A quoted part of an item counts from this share of its words and this many words on.
+PART, PART_WORDS = 0.6, 13
+#: Places of an item that lie so few words apart are one copy with words put in or left out.
+NEAR = 5
 
 
 def words(text: Column) -> Column:
@@ -53,11 +57,13 @@ def find_benchmark_passages(
     item_text: str = "text",
     item_ident: str = "item_id",
 ) -> DataFrame:
-    """Every place where a document repeats a benchmark item, up to replaced words.
+    """Every place where a document repeats a benchmark item or a large part of one, up to replaced words.
 
     Returns ident, item_ident, start_word (the place of the item's first word in the
     document, from 0; negative where the document begins inside the item), n_words (the
-    item's), n_equal and similarity. Null and empty texts match nothing; items of fewer
+    item's), n_equal and similarity (their ratio). Words may also be put in or left out
+    between longer equal stretches. A part counts if its own words are similar enough and
+    it has at least PART of the item and PART_WORDS words. Null and empty texts match nothing; items of fewer
     than five words match only as exact copies. Repeated items are reported for each of
     their ids. Below a ``similarity`` of 0.8 some places can be missed.
     """
@@ -79,11 +85,28 @@ def find_benchmark_passages(
         F.sequence(F.lit(0), F.size("_wanted") - 1),
         lambda i: (place(i) >= 0) & (place(i) < F.size("_words")) & (F.get("_words", F.greatest(place(i), F.lit(0))) == F.get("_wanted", i)),
     )
-    checked = held.select("_id", "_item", "_shift", F.size("_wanted").alias("n_words"), F.size(equal).alias("n_equal"))
-    checked = checked.withColumn("similarity", F.col("n_equal") / F.col("n_words"))
-    return (
-        checked.where(F.col("similarity") >= similarity)
-        .select(F.col("_id").alias(ident), F.col("_item").alias(item_ident), F.col("_shift").alias("start_word"), "n_words", "n_equal", "similarity")
-        .distinct()
+    placed = held.select("_id", "_item", "_shift", F.size("_wanted").alias("n_words"), equal.alias("_equal")).where(F.size("_equal") > 0).distinct()
+    in_order = Window.partitionBy("_id", "_item").orderBy("_shift")
+    begins = F.coalesce(F.col("_shift") - F.lag("_shift").over(in_order) > NEAR, F.lit(True)).cast("int")
+    copies = placed.withColumn("_begins", begins).withColumn("_copy", F.sum("_begins").over(in_order))
+    # Collected as a set of the item's places, a copy is never longer than the item.
+    found = copies.select("_id", "_item", "_copy", "_shift", "n_words", F.explode("_equal").alias("_place")).groupBy("_id", "_item", "_copy", "n_words").agg(
+        F.min("_shift").alias("start_word"), F.array_sort(F.collect_set("_place")).alias("_places")
     )
+    found = found.withColumn("n_equal", F.size("_places")).withColumn("similarity", F.col("n_equal") / F.col("n_words"))
+    part = F.greatest(F.ceil(F.col("n_words") * PART), F.lit(PART_WORDS))
+    quoted = (F.col("n_equal") >= part * similarity) & (longest_overlap(F.col("_places"), similarity) >= part)
+    return found.where((F.col("similarity") >= similarity) | quoted).select(
+        F.col("_id").alias(ident), F.col("_item").alias(item_ident), "start_word", "n_words", "n_equal", "similarity"
+    )
+
+
+def longest_overlap(places: Column, similarity: float) -> Column:
+    """Length of the longest stretch of an item in which at least a ``similarity`` of the words are equal, from their sorted places."""
+    last = F.size(places) - 1
+
+    def from_place(first: Column) -> Column:
+        length = lambda end: F.get(places, end) - F.get(places, first) + 1
+        return F.array_max(F.transform(F.sequence(first, last), lambda end: F.when(end - first + 1 >= length(end) * similarity, length(end)).otherwise(0)))
 
+    return F.array_max(F.transform(F.sequence(F.lit(0), last), from_place))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.llm.decontamination import RUNS, SEEDS, find_benchmark_passages
+from emporium.llm.decontamination import RUNS, SEEDS, find_benchmark_passages, longest_overlap
 from emporium.llm.html_text import extract_main_text, main_text
 from emporium.llm.license_scan import CONTAINMENT, NOTICES, find_notices, prepared, scan_licenses
 from emporium.llm.neighbours import nearest_neighbours
@@ -116,6 +116,32 @@ def test_items_with_every_fifth_word_replaced_and_short_items(spark, documents):
     assert sorted((r["doc_id"], r["item_id"], r["start_word"]) for r in rows) == [(3 * i, 3 * i, 1) for i in range(len(items))]
 
 
+def test_partial_and_shifted_copies(spark, documents):
+    word = lambda i: f"w{i}"
+    item, other = [word(i) for i in range(100)], [f"x{i}" for i in range(60)]
+    texts = [
+        other + item[:70] + other,  # a large part
+        other + item[:50] + ["new"] + item[50:] + other,  # a word put in
+        item[:40] + item[42:],  # words left out
+        other + item[:40] + other,  # too small a part
+        other,
+        None,
+    ]
+    frame = documents([t and " ".join(t) for t in texts])
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None)], "item_id long, text string")
+    rows = {r["doc_id"]: (r["start_word"], r["n_equal"]) for r in find_benchmark_passages(frame, benchmark).collect()}
+    assert rows == {0: (60, 70), 3: (60, 100), 6: (-2, 98)}
+    assert find_benchmark_passages(frame.limit(0), benchmark).count() == find_benchmark_passages(frame, benchmark.limit(0)).count() == 0
+
+
+def test_longest_overlap_matches_all_stretches(spark):
+    rng = random.Random(5)
+    rows = [(sorted(rng.sample(range(40), rng.randint(1, 30))),) for _ in range(60)]
+    got = spark.createDataFrame(rows, "places array<int>").select("places", longest_overlap(F.col("places"), 0.8).alias("n")).collect()
+    for places, n in got:
+        assert n == max(b - a + 1 for a in places for b in places if b >= a and sum(a <= p <= b for p in places) >= 0.8 * (b - a + 1))
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 16)).round(3)
