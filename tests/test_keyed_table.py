@@ -163,3 +163,13 @@ def test_load_admits_new_columns_and_reads_null_for_absent_ones(spark):
     rows = silver_table(spark, location, spec).read()
     assert set(spec.columns) <= set(rows.columns)
     assert {(r["order_id"], r["freight_value"], r["wrapping"]) for r in rows.collect()} == {("a", 2.5, None), ("b", None, "ribbon")}
+
+
+def test_a_first_load_and_its_manifest_hold_the_same_keys(spark):
+    location = new_location(spark, "keyed-once")
+    table = KeyedTable(spark, f"{location}/t", ["k"])
+    # Keys that come out otherwise each time they are computed.
+    batch = spark.range(40).select(F.expr("uuid()").alias("k"), F.col("id").alias("value"))
+    table.merge(batch, "r1", utc_now(), manifest_path=f"{location}/_manifest", table_name="t")
+    assert table.read().count() == 40
+    assert spark_rows(spark.read.parquet(f"{location}/_manifest").select("k")) == spark_rows(table.read().select("k"))
