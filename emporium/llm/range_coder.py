@@ -106,9 +106,9 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
     frequencies = _slots(counts)
     starts = np.cumsum(frequencies) - frequencies
     lanes = -(-len(ids) // BLOCK)
-    state, padded = _Lanes(lanes), np.zeros((3, lanes * BLOCK), np.int64)
-    padded[:, : len(ids)] = ids, starts[place], frequencies[place]
-    columns = padded.reshape(3, lanes, BLOCK).transpose(0, 2, 1).copy()
+    state, columns = _Lanes(lanes), np.zeros((3, BLOCK, lanes), np.int64)
+    for column, values in zip(columns, (ids, starts[place], frequencies[place])):
+        column[:] = np.append(values, np.zeros(lanes * BLOCK - len(ids), np.int64)).reshape(lanes, BLOCK).T
     # An id takes at most 52 bits: 20 for its share, and 32 if the range is cut short.
     out, filled = np.zeros((lanes, 4 * BLOCK + 4), np.uint16), np.zeros(lanes, np.int64)
     for step in range(min(BLOCK, len(ids))):

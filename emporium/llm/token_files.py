@@ -23,6 +23,9 @@ from emporium.llm.token_ids import piece_tokenizer
 #: Documents (int64 ids and int32 counts), then the fields of the coded ids as little-endian arrays.
 FIELDS = {"documents": "<i8", "counts": "<i4", "kinds": "<u4", "frequencies": "<u2", "words": "<u2", "lengths": "<i4", "checksums": "<u4"}
 
+#: A row is full with so many ids: more are coded faster, as their blocks go side by side, but take more memory.
+ROW_IDS = 1_500_000
+
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, text: str = "text", ident: str = "doc_id") -> None:
     """Writes every document's ids, each ended by ``end_id``, in ascending order of ident.
@@ -32,16 +35,24 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     again and are left out.
     """
 
+    def row(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        documents, counts, ids = map(np.concatenate, zip(*parts))
+        arrays = {"documents": documents, "counts": counts} | vars(encode_ids(ids))
+        columns = [pa.array([arrays[f].astype(kind).tobytes()], pa.binary()) for f, kind in FIELDS.items()]
+        return pa.RecordBatch.from_arrays(columns, list(FIELDS))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = piece_tokenizer(tokenizer_file)
+        tokenizer, parts = piece_tokenizer(tokenizer_file), []
         for batch in batches:
             idents = batch.column(0).to_numpy(zero_copy_only=False)
             for first, last, data, bounds in text_slices(batch.column(1)):
                 ids, ends = tokenizer.encode(data, bounds)
-                coded = encode_ids(np.insert(ids, ends[1:], end_id))
-                arrays = {"documents": idents[first:last], "counts": np.diff(ends) + 1} | vars(coded)
-                columns = [pa.array([arrays[f].astype(kind).tobytes()], pa.binary()) for f, kind in FIELDS.items()]
-                yield pa.RecordBatch.from_arrays(columns, list(FIELDS))
+                parts.append((idents[first:last], np.diff(ends) + 1, np.insert(ids, ends[1:], end_id)))
+                if sum(len(p[2]) for p in parts) >= ROW_IDS:
+                    yield row(parts)
+                    parts = []
+        if parts:
+            yield row(parts)
 
     light = documents.select(F.col(ident).cast("long").alias("_id"), F.col(text).cast("string").alias("_text"))
     ordered = light.where("_id is not null").repartitionByRange("_id").sortWithinPartitions("_id")

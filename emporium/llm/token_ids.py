@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
 from emporium.llm.text_buffers import SpanHasher
+from emporium.llm.word_merges import WordMerges, byte_symbols
 
 #: Pieces kept per Python process before the store starts afresh; bounds its memory.
 KEPT_PIECES = 1_000_000
@@ -30,6 +30,42 @@ _WIDE_SPACES = np.array(
 )
 
 
+class PlaceTable:
+    """A place for each of many mixed 64-bit keys, looked up and added a whole array at a time."""
+
+    def __init__(self, size: int = 1 << 16):
+        self.count, self._keys, self._places = 0, np.zeros(size, np.uint64), np.full(size, -1, np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place, or -1."""
+        last = len(self._keys) - 1
+        at = (keys & np.uint64(last)).view(np.int64)
+        places = self._places.take(at)
+        other = np.flatnonzero((self._keys.take(at) != keys) & (places >= 0))
+        while len(other):
+            at[other] = now = at[other] + 1 & last
+            places[other] = found = self._places[now]
+            other = other[(self._keys[now] != keys[other]) & (found >= 0)]
+        return places
+
+    def add(self, keys: np.ndarray, places: np.ndarray) -> None:
+        """Takes in distinct keys that are not there yet, with places that no other key has."""
+        self.count += len(keys)
+        if 2 * self.count > len(self._keys):
+            known = self._places >= 0
+            keys, places = np.append(self._keys[known], keys), np.append(self._places[known], places)
+            self.__init__(1 << (4 * self.count).bit_length())
+            self.count = len(keys)
+        last = len(self._keys) - 1
+        at = (keys & np.uint64(last)).view(np.int64)
+        while len(keys):
+            free = self._places[at] < 0
+            self._places[at[free]] = places[free]
+            lost = self._places[at] != places
+            self._keys[at[~lost]] = keys[~lost]
+            keys, places, at = keys[lost], places[lost], at[lost] + 1 & last
+
+
 @lru_cache(maxsize=2)
 def piece_tokenizer(path: str) -> PieceTokenizer:
     """The process's tokenizer for a file; later tasks find its pieces already known."""
@@ -42,11 +78,13 @@ class PieceTokenizer:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._ranks = _byte_level_ranks(self._tokenizer)
+        spec = json.loads(self._tokenizer.to_str())
+        self._ranks = _byte_level_ranks(self._tokenizer, spec)
+        self._words = WordMerges(self._tokenizer, spec) if WordMerges.fits(spec) else None
         self._forget()
 
     def _forget(self) -> None:
-        self._slots: dict[int, int] = {}
+        self._slots = PlaceTable()
         self._ids = np.zeros(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
 
@@ -57,47 +95,51 @@ class PieceTokenizer:
         starts = piece_starts(data, bounds)
         ends = np.append(starts[1:], len(data))
         keys = SpanHasher(data).spans(starts, ends)
-        if len(self._slots) > KEPT_PIECES:
+        if self._slots.count > KEPT_PIECES:
             self._forget()
-        slots = np.fromiter(map(self._slots.get, keys.tolist(), repeat(-1)), np.int64, len(keys))
+        slots = self._slots.find(keys)
         new = np.flatnonzero(slots < 0)
         if len(new):
             fresh, first, place = np.unique(keys[new], return_index=True, return_inverse=True)
             raw = data.tobytes()
             pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist())]
             slots[new] = place + self._learn(fresh, pieces)
-        counts = self._bounds[slots + 1] - self._bounds[slots]
+        begins = self._bounds.take(slots)
+        counts = self._bounds.take(slots + 1) - begins
         after = np.cumsum(counts)
-        ids = self._ids[np.repeat(self._bounds[slots] - (after - counts), counts) + np.arange(after[-1])]
+        at = np.repeat(begins - (after - counts), counts)
+        at += np.arange(len(at))
+        ids = self._ids.take(at)
         texts = np.searchsorted(starts, bounds)
         return ids, np.concatenate([[0], after])[texts]
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> int:
-        found = self._merge(pieces)
+        ids, sizes = self._merge(pieces)
         base = len(self._bounds) - 1
-        sizes = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self._ids = np.concatenate([self._ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes[-1]))])
-        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + sizes])
-        self._slots.update(zip(keys.tolist(), range(base, base + len(pieces))))
+        self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(sizes)])
+        self._slots.add(keys, np.arange(base, base + len(pieces)))
         return base
 
-
-    def _merge(self, pieces: list[str]) -> list[list[int]]:
+    def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
+        if self._words:
+            return self._words.encode(pieces)
         if self._ranks is None or any(s in p for s in self._special for p in pieces):
-            return [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        return list(map(self._ranks.encode_ordinary, pieces))
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        else:
+            found = list(map(self._ranks.encode_ordinary, pieces))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
 
 
-def _byte_level_ranks(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+def _byte_level_ranks(tokenizer: Tokenizer, spec: dict) -> tiktoken.Encoding | None:
     """The same vocabulary as merge ranks, which encode short strings faster; None for other kinds of file."""
-    spec = json.loads(tokenizer.to_str())
     plain = spec["normalizer"] is None and spec["model"]["type"] == "BPE" and not spec["model"].get("end_of_word_suffix")
     split = spec["pre_tokenizer"] or {}
     if not plain or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
         return None
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    to_byte = {symbol: b for b, symbol in enumerate(byte_symbols())}
     special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
     ranks = {bytes(to_byte[c] for c in token): i for token, i in tokenizer.get_vocab().items() if token not in special}
     return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
