@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.ordering import settled, with_running_sum
@@ -41,9 +41,7 @@ def pack_documents(
     pieces = settled(token_pieces(documents, tokenizer_file, capacity, end_id, text, ident))
     ranked = with_running_sum(pieces, F.lit(1), ["_id", "piece"], ["length"], "_rank")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan = documents.sparkSession.createDataFrame(
-        place_classes(counts, capacity), "_length long, _from long, _to long, _sequence long, offset long"
-    )
+    plan = place_table(documents.sparkSession, place_classes(counts, capacity))
     here = (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to"))
     return ranked.join(F.broadcast(plan), here).select(
         F.col("_id").alias(ident),
@@ -56,6 +54,12 @@ def pack_documents(
     )
 
 
+def place_table(spark: SparkSession, places: list[tuple[int, int, int, int, int]]) -> DataFrame:
+    """The places as a DataFrame. From an Arrow table it takes no further Python processes on the executors."""
+    columns = np.array(places, np.int64).reshape(-1, 5).T
+    return spark.createDataFrame(pa.table([pa.array(c) for c in columns], ["_length", "_from", "_to", "_sequence", "offset"]))
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, text: str, ident: str) -> DataFrame:
     """Each document's pieces with the checksum of their ids as little-endian 32-bit integers."""
 

@@ -25,6 +25,8 @@ from emporium.llm.text_buffers import mixed, text_slices
 #: Lengths in bytes of the word beginnings; a shorter word counts with its end.
 BEGINNINGS = (4, 5, 6, 8)
 MOST_FEATURES = 4096
+#: Text taken at once; the arrays of its word beginnings take about 25 times as much memory.
+SLICE_BYTES = 1_000_000
 #: A feature's least count among confirmed toxic texts, and how many times more frequent it must be there.
 LEAST_TOXIC, LEAST_LIFT = 3, 3.0
 
@@ -128,7 +130,7 @@ def fit_toxicity(examples: DataFrame, toxic: Column, unlabelled: Column | None =
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, bounds in text_slices(batch.column(0)):
+            for first, last, data, bounds in text_slices(batch.column(0), SLICE_BYTES):
                 texts, known = known_features(data, bounds, features)
                 ends = np.searchsorted(texts, np.arange(last - first + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(known.astype(np.int32)))
@@ -157,7 +159,7 @@ def _telling_features(labelled: DataFrame, rows: int, confirmed: int) -> np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic, general = (batch.column(i).to_numpy(zero_copy_only=False).astype(bool) for i in (1, 2))
-            for first, last, data, bounds in text_slices(batch.column(0)):
+            for first, last, data, bounds in text_slices(batch.column(0), SLICE_BYTES):
                 texts, found = word_features(data, bounds)
                 order = np.lexsort((texts, found))
                 texts, found = texts[order], found[order]
@@ -223,7 +225,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros(0)]
-            for first, last, data, bounds in text_slices(batch.column(at)):
+            for first, last, data, bounds in text_slices(batch.column(at), SLICE_BYTES):
                 found.append(model.scores(*known_features(data, bounds, model.features), last - first))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found))], [*batch.schema.names, into])
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from emporium.llm.packing import pack_documents, place_classes
+from emporium.llm.packing import pack_documents, place_classes, place_table
 
 
 def best_fit_decreasing(lengths, capacity):
@@ -64,3 +64,11 @@ def test_pieces_cover_documents_and_sequences(spark, documents, tokenizers_dir):
 
 def test_empty_table(spark, documents, tokenizers_dir):
     assert pack_documents(documents(["x"]).limit(0), f"{tokenizers_dir}/byte_bpe_50k.json").collect() == []
+
+
+def test_places_take_no_python_processes(spark):
+    places = [(5, 0, 2, 0, 0), (3, 0, 1, 2, 0)]
+    for rows in (places, []):
+        table = place_table(spark, rows)
+        assert "Python" not in table._jdf.queryExecution().toRdd().toDebugString()
+        assert [tuple(r) for r in table.collect()] == rows
